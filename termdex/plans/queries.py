@@ -21,8 +21,10 @@ from termdex.operators.frequencies import df_merge as merge_frequencies
 from termdex.operators.frequencies import tf_with_global as add_global
 from termdex.plans import jobs
 from termdex.plans.index import CorpusIndex, import_tables
+from termdex import schemas
 from termdex.schemas import GLOBAL
 from termdex.sources import tables
+from termdex.streaming.uploads import UploadStreamJob, run_upload_stream, table_stream
 
 
 # -- shared inputs ------------------------------------------------------------------------
@@ -352,3 +354,26 @@ def delete_from_corpus(spark: SparkSession, docs: DataFrame, deleted: DataFrame)
 def replay_log(spark: SparkSession, root: str) -> DataFrame:
     return replay.replay_request_log(tables.requests(spark, root), tables.upload_lines(spark, root),
                               stored_counts(spark, root))
+
+
+# -- streams ------------------------------------------------------------------------------
+def _stream(spark: SparkSession, root: str, outputs: set, draw: bool = True) -> UploadStreamJob:
+    reqs = table_stream(spark, root, schemas.REQUESTS, glob="requests.parquet")
+    lines = table_stream(spark, root, schemas.UPLOAD_LINES, glob="upload_lines.parquet")
+    return run_upload_stream(spark, reqs, lines, stored_counts(spark, root),
+                             tables.df_snapshot(spark, root), outputs=outputs, draw=draw)
+
+
+def stream_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Run the upload stream over the tables' request and line files; return the stored frequencies."""
+    return _stream(spark, root, {"tf", "df", "clouds"}).index.df()
+
+
+def stream_term_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Run the upload stream; return the stored counts (earlier documents plus accepted uploads)."""
+    return _stream(spark, root, {"tf"}, draw=False).index.tf()
+
+
+def stream_arrival_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Run the upload stream; return each upload's score as of its arrival."""
+    return _stream(spark, root, {"arrival"}, draw=False).arrival_scores()
