@@ -31,44 +31,55 @@ GLYPH_WIDTH = 0.6
 LINE_HEIGHT = 1.15
 # About one word in ten is drawn vertically.
 ROTATE_EVERY = 10
-# Font-size decrement when a word does not fit.
-FONT_STEP = 4
 
 
 # Placement grid cell, in pixels; boxes are whole cells, so boxes never overlap.
-CELL = 4
+CELL = 5
 
 
-def _free_spots(occupied: np.ndarray, ch: int, cw: int) -> np.ndarray:
-    """Boolean map of top-left cells where a ch x cw box covers no occupied cell."""
-    rows, cols = occupied.shape
+def _integral(occupied: np.ndarray) -> np.ndarray:
+    s = np.zeros((occupied.shape[0] + 1, occupied.shape[1] + 1), dtype=np.int32)
+    s[1:, 1:] = occupied.cumsum(0).cumsum(1)
+    return s
+
+
+def _free_spots(s: np.ndarray, ch: int, cw: int) -> np.ndarray:
+    """Boolean map of top-left cells where a ch x cw box covers no occupied cell.
+
+    ``s`` is the integral image of the occupied cells.
+    """
+    rows, cols = s.shape[0] - 1, s.shape[1] - 1
     if ch > rows or cw > cols:
         return np.zeros((0, 0), dtype=bool)
-    s = np.zeros((rows + 1, cols + 1), dtype=np.int32)
-    s[1:, 1:] = occupied.cumsum(0).cumsum(1)
-    box = s[ch:, cw:] - s[:-ch, cw:] - s[ch:, :-cw] + s[:-ch, :-cw]
-    return box == 0
+    return (s[ch:, cw:] - s[:-ch, cw:] - s[ch:, :-cw] + s[:-ch, :-cw]) == 0
 
 
 def place_words(pdf: pd.DataFrame) -> pd.DataFrame:
     """Lay out one name's words; input columns name, word, weight, rank.
 
     Free positions for a box are found for the whole canvas at once from an
-    integral image of the occupied cells; the free position nearest the
-    centre (with a small seeded jitter) is taken.
+    integral image of the occupied cells; the free position whose box centre
+    is nearest the canvas centre (with a small seeded jitter) is taken.  A
+    word that does not fit even at the smallest size is left out, and so is
+    every later word at least as long, which cannot fit either.
     """
     pdf = pdf.sort_values(["rank"], kind="mergesort")
     name = pdf["name"].iloc[0]
     rng = np.random.default_rng(zlib.crc32(name.encode("utf-8")))
     rows_n, cols_n = HEIGHT // CELL, WIDTH // CELL
     occupied = np.zeros((rows_n, cols_n), dtype=np.int32)
-    rr, cc = np.mgrid[0:rows_n, 0:cols_n]
+    s = _integral(occupied)
+    rr, cc = np.mgrid[0:rows_n, 0:cols_n].astype(np.float64)
     jitter = rng.random((rows_n, cols_n)) * 2.0
     font_cap = MAX_FONT
+    too_long = {False: None, True: None}
     out = []
     for word, weight, rank in zip(pdf["word"], pdf["weight"], pdf["rank"]):
-        size = int(min(font_cap, max(MIN_FONT, round(MAX_FONT * float(weight)))))
         rotated = bool(rank > 1 and zlib.crc32(f"{name}\x00{word}".encode("utf-8")) % ROTATE_EVERY == 0)
+        limit = too_long[rotated]
+        if limit is not None and len(word) >= limit:
+            continue
+        size = int(min(font_cap, max(MIN_FONT, round(MAX_FONT * float(weight)))))
         spot = None
         while size >= MIN_FONT:
             w = int(np.ceil(GLYPH_WIDTH * size * len(word)))
@@ -76,29 +87,42 @@ def place_words(pdf: pd.DataFrame) -> pd.DataFrame:
             if rotated:
                 w, h = h, w
             ch, cw = -(-h // CELL), -(-w // CELL)
-            free = _free_spots(occupied, ch, cw)
+            free = _free_spots(s, ch, cw)
             if free.size and free.any():
                 fr, fc = free.shape
-                cy, cx = (rows_n - ch) / 2.0, (cols_n - cw) / 2.0
-                dist = (2.0 * (rr[:fr, :fc] - cy)) ** 2 + (cc[:fr, :fc] - cx) ** 2 + jitter[:fr, :fc]
-                dist = np.where(free, dist, np.inf)
-                r0, c0 = np.unravel_index(int(np.argmin(dist)), dist.shape)
+                dist = ((2.0 * (rr[:fr, :fc] + ch / 2.0 - rows_n / 2.0)) ** 2
+                        + (cc[:fr, :fc] + cw / 2.0 - cols_n / 2.0) ** 2 + jitter[:fr, :fc])
+                r0, c0 = np.unravel_index(int(np.argmin(np.where(free, dist, np.inf))), dist.shape)
                 spot = (int(c0), int(r0), cw, ch)
                 break
-            size -= FONT_STEP
+            size = min(size - 1, int(size * 0.8))
         if spot is None:
+            too_long[rotated] = len(word) if limit is None else min(limit, len(word))
             continue
         c0, r0, cw, ch = spot
         occupied[r0:r0 + ch, c0:c0 + cw] = 1
+        s = _integral(occupied)
         font_cap = size
         shade = int(round(200 - 170 * float(weight)))
         out.append((name, word, c0 * CELL, r0 * CELL, cw * CELL, ch * CELL, size, rotated, shade))
     return pd.DataFrame(out, columns=LAYOUT.fieldNames())
 
 
-def cloud_layout(weights: DataFrame) -> DataFrame:
-    """Per-name placement of (name, word, weight, rank) rows; groups must be top-k bounded."""
+def cloud_layout(weights: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Per-name placement of (name, word, weight, rank) rows; groups must be top-k bounded.
+
+    Placement is CPU-bound Python while its input is tiny, so adaptive
+    execution would merge the input into very few tasks; an explicit hash
+    repartition on the name (which the grouping then reuses) keeps every core
+    busy.  ``partitions`` defaults to the larger of the shuffle partitions and
+    the cluster's parallelism.
+    """
+    spark = weights.sparkSession
+    if partitions is None:
+        partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")),
+                         spark.sparkContext.defaultParallelism)
     return (weights.select("name", "word", "weight", "rank")
+            .repartition(partitions, "name")
             .groupBy("name").applyInPandas(place_words, schema=LAYOUT))
 
 
