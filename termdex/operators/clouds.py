@@ -37,12 +37,6 @@ ROTATE_EVERY = 10
 CELL = 5
 
 
-def _integral(occupied: np.ndarray) -> np.ndarray:
-    s = np.zeros((occupied.shape[0] + 1, occupied.shape[1] + 1), dtype=np.int32)
-    s[1:, 1:] = occupied.cumsum(0).cumsum(1)
-    return s
-
-
 def _free_spots(s: np.ndarray, ch: int, cw: int) -> np.ndarray:
     """Boolean map of top-left cells where a ch x cw box covers no occupied cell.
 
@@ -67,10 +61,12 @@ def place_words(pdf: pd.DataFrame) -> pd.DataFrame:
     name = pdf["name"].iloc[0]
     rng = np.random.default_rng(zlib.crc32(name.encode("utf-8")))
     rows_n, cols_n = HEIGHT // CELL, WIDTH // CELL
-    occupied = np.zeros((rows_n, cols_n), dtype=np.int32)
-    s = _integral(occupied)
+    s = np.zeros((rows_n + 1, cols_n + 1), dtype=np.int32)
+    steps_r, steps_c = np.arange(rows_n + 1), np.arange(cols_n + 1)
     rr, cc = np.mgrid[0:rows_n, 0:cols_n].astype(np.float64)
-    jitter = rng.random((rows_n, cols_n)) * 2.0
+    # Cost of a cell as a box centre: distance to the canvas centre, wider than high.
+    cost = (2.0 * (rr + 0.5 - rows_n / 2.0)) ** 2 + (cc + 0.5 - cols_n / 2.0) ** 2 \
+        + rng.random((rows_n, cols_n)) * 2.0
     font_cap = MAX_FONT
     too_long = {False: None, True: None}
     out = []
@@ -90,9 +86,8 @@ def place_words(pdf: pd.DataFrame) -> pd.DataFrame:
             free = _free_spots(s, ch, cw)
             if free.size and free.any():
                 fr, fc = free.shape
-                dist = ((2.0 * (rr[:fr, :fc] + ch / 2.0 - rows_n / 2.0)) ** 2
-                        + (cc[:fr, :fc] + cw / 2.0 - cols_n / 2.0) ** 2 + jitter[:fr, :fc])
-                r0, c0 = np.unravel_index(int(np.argmin(np.where(free, dist, np.inf))), dist.shape)
+                centre = cost[ch // 2:ch // 2 + fr, cw // 2:cw // 2 + fc]
+                r0, c0 = np.unravel_index(int(np.argmin(np.where(free, centre, np.inf))), free.shape)
                 spot = (int(c0), int(r0), cw, ch)
                 break
             size = min(size - 1, int(size * 0.8))
@@ -100,8 +95,8 @@ def place_words(pdf: pd.DataFrame) -> pd.DataFrame:
             too_long[rotated] = len(word) if limit is None else min(limit, len(word))
             continue
         c0, r0, cw, ch = spot
-        occupied[r0:r0 + ch, c0:c0 + cw] = 1
-        s = _integral(occupied)
+        # The new box adds its overlap with every prefix rectangle to the integral image.
+        s += np.outer(np.clip(steps_r - r0, 0, ch), np.clip(steps_c - c0, 0, cw)).astype(np.int32)
         font_cap = size
         shade = int(round(200 - 170 * float(weight)))
         out.append((name, word, c0 * CELL, r0 * CELL, cw * CELL, ch * CELL, size, rotated, shade))
@@ -114,13 +109,13 @@ def cloud_layout(weights: DataFrame, partitions: int | None = None) -> DataFrame
     Placement is CPU-bound Python while its input is tiny, so adaptive
     execution would merge the input into very few tasks; an explicit hash
     repartition on the name (which the grouping then reuses) keeps every core
-    busy.  ``partitions`` defaults to the larger of the shuffle partitions and
-    the cluster's parallelism.
+    busy.  ``partitions`` defaults to four tasks per core, or the shuffle
+    partitions when those are more, so uneven groups still balance.
     """
     spark = weights.sparkSession
     if partitions is None:
         partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")),
-                         spark.sparkContext.defaultParallelism)
+                         4 * spark.sparkContext.defaultParallelism)
     return (weights.select("name", "word", "weight", "rank")
             .repartition(partitions, "name")
             .groupBy("name").applyInPandas(place_words, schema=LAYOUT))

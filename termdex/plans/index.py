@@ -76,10 +76,15 @@ class CorpusIndex:
         idx.clear()
         return idx
 
+    def _empty(self, schema: T.StructType) -> DataFrame:
+        """An empty frame of ``schema`` built on the JVM side (no Python rows to ship)."""
+        return self.spark.range(0).select(
+            *[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
+
     def clear(self) -> None:
         """Empty every table, keeping its definition (schema and layout)."""
         for name, schema in TABLES.items():
-            empty = self.spark.createDataFrame([], schema)
+            empty = self._empty(schema)
             if name == "tf":
                 empty = empty.withColumn("batch", F.lit(None).cast("string"))
                 empty.write.mode("overwrite").option("partitionOverwriteMode", "static") \

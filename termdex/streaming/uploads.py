@@ -174,12 +174,16 @@ def run_upload_stream(spark: SparkSession, requests: DataFrame, lines: DataFrame
                       available_now: bool = True) -> UploadStreamJob:
     """Start (or resume, given the same checkpoint, state and index) the upload stream.
 
+    ``stored_tf`` seeds a new index; pass None to resume against ``index``.
+
     With ``available_now`` the call returns once everything available has
     been processed; otherwise it returns the running job's handle after
     starting it, and ``job.query`` is the StreamingQuery.
     """
     if index is None:
         index = import_tables(spark, stored_tf, None)
+    elif stored_tf is not None:
+        index.append_tf(stored_tf, "imported")
     base_path = f"{index.root}/_base_df"
     if not path_exists(spark, base_path):
         stored_df.select("word", "df").write.mode("overwrite").parquet(base_path)
