@@ -58,6 +58,22 @@ def tf_with_global(tf: DataFrame, label: str = GLOBAL) -> DataFrame:
     return tf.select("name", "word", "counts").unionByName(global_rows(tf, label))
 
 
+def label_document(word_counts: DataFrame, name: str) -> DataFrame:
+    """(name, word, counts): attach one document name to (word, counts) rows."""
+    return word_counts.select(F.lit(name).alias("name"), "word", "counts")
+
+
+def cluster_by_word(tf: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Rows clustered by word for a write, unchanged otherwise.
+
+    Range partitioning on (word, name) keeps each word's rows together and
+    sorted, but splits a word held by a large share of documents over several
+    partitions instead of sending it to one task as hashing on the word would.
+    """
+    n = partitions or int(tf.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return tf.repartitionByRange(n, "word", "name").sortWithinPartitions("word", "name")
+
+
 def document_presence(tf: DataFrame) -> DataFrame:
     """One (word, df=1) row per (name, word) of new documents, ready to add to stored frequencies."""
     return tf.select("word", F.lit(1).cast("long").alias("df"))

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from termdex.operators.frequencies import word_stats
+from termdex.session import materialize
 from termdex.schemas import GLOBAL
 
 # Words kept per name for drawing.
@@ -42,12 +43,13 @@ def tfidf_global(tf: DataFrame, distinct_names: bool = True) -> DataFrame:
 def tfidf_batch(tf: DataFrame, label: str = GLOBAL, distinct_names: bool = True) -> DataFrame:
     """Scores of every document's words plus the pseudo-document rows.
 
-    Document frequencies and totals come from one aggregate; its output is
-    already partitioned by word, so the join only shuffles the counts side.
-    Adaptive execution broadcasts the frequencies when they turn out small and
-    splits skewed word partitions otherwise.
+    Document frequencies and totals come from one aggregate, written once to
+    the work folder (it is as large as the vocabulary) and read by both the
+    scoring join and the pseudo-document rows.  The join shuffles the counts
+    by word; adaptive execution broadcasts the frequencies when they turn out
+    small and splits skewed word partitions otherwise.
     """
-    stats = word_stats(tf, distinct_names)
+    stats = materialize(word_stats(tf, distinct_names), "word-stats")
     docs = score_documents(tf, stats)
     corpus = stats.select(F.lit(label).alias("name"), "word", ratio().alias("tfidf"))
     return docs.unionByName(corpus)

@@ -11,12 +11,14 @@ from termdex.functions.text import MIN_WORD_LENGTH, pieces, tokens
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """Uploaded lines with replays removed (same upload_id and line_no means the same line).
 
-    Rows are hash-partitioned on the full key first, so the scan only routes
-    rows and the de-duplication runs after the shuffle, on every core; lines of
-    one huge file spread over all partitions.
+    Rows are hash-partitioned on the key first, so the scan only routes rows
+    and the de-duplication runs after the shuffle, on every core; lines of one
+    huge file spread over all partitions.  Replays are exact copies, so a
+    distinct over all three columns removes them with a hash aggregate (no
+    sort) that reuses that partitioning.
     """
-    return (lines.repartition("upload_id", "line_no")
-            .dropDuplicates(["upload_id", "line_no"]))
+    return (lines.select("upload_id", "line_no", "line")
+            .repartition("upload_id", "line_no").distinct())
 
 
 def tokenize(lines: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from termdex.operators.tokens import text_words
 from termdex.plans import jobs
 from termdex.plans.index import CorpusIndex
 from termdex.schemas import GLOBAL
+from termdex.functions.names import stem_first_dot, stem_last_dot
 from termdex.sources.files import TEXT_GLOB, list_files, read_text_files
 
 
@@ -24,20 +25,27 @@ def list_corpus_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def folder_documents(spark: SparkSession, folder: str, stored_names: DataFrame,
-                     label: str = GLOBAL) -> tuple[DataFrame, DataFrame]:
+                     label: str = GLOBAL, max_bytes: int | None = None,
+                     last_dot: bool = False) -> tuple[DataFrame, DataFrame]:
     """Admitted text files as new documents, and the status of every admitted file.
 
     Files are admitted by their last extension ('txt' in any case).  A file is
     rejected when its name is empty or reserved ('reserved'), already stored
     ('stored'), or taken by a file whose path sorts first ('repeat').
-    Returns (lines of accepted files: name, line) and (file_name, name, status).
+    ``max_bytes`` optionally leaves out larger files; ``last_dot`` names a
+    file up to its last '.' instead of its first.
+    Returns (lines of accepted files: name, line) and (path, file_name, name, status).
     """
     lines = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", TEXT_GLOB)
              .text(folder)
-             .select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("line")))
+             .select(F.col("_metadata.file_path").alias("path"),
+                     F.col("_metadata.file_size").alias("size"), F.col("value").alias("line")))
+    if max_bytes is not None:
+        lines = lines.where(F.col("size") <= max_bytes)
     named = lines.withColumn("file_name", F.url_decode(F.replace(
-        F.substring_index("path", "/", -1), F.lit("+"), F.lit("%2B")))) \
-        .withColumn("name", F.substring_index("file_name", ".", 1))
+        F.substring_index("path", "/", -1), F.lit("+"), F.lit("%2B"))))
+    named = named.withColumn("name", stem_last_dot("file_name") if last_dot
+                             else stem_first_dot("file_name"))
     files = named.select("path", "file_name", "name").distinct()
     stored = stored_names.select("name").distinct().withColumn("is_stored", F.lit(True))
     flagged = files.join(stored, "name", "left").withColumn(

@@ -71,10 +71,12 @@ class CorpusIndex:
     # -- creation -------------------------------------------------------------------------
     @classmethod
     def create(cls, spark: SparkSession, root: str | None = None) -> "CorpusIndex":
-        """Create or reset an index: all four tables exist and are empty."""
-        idx = cls(spark, root or fresh_dir(spark, "index"))
-        idx.clear()
-        return idx
+        """Open an index at ``root`` (a new folder under the work folder by default).
+
+        Tables that were never written read as empty; :meth:`clear` writes all
+        four empty tables explicitly.
+        """
+        return cls(spark, root or fresh_dir(spark, "index"))
 
     def _empty(self, schema: T.StructType) -> DataFrame:
         """An empty frame of ``schema`` built on the JVM side (no Python rows to ship)."""
@@ -102,6 +104,8 @@ class CorpusIndex:
     # -- reads ----------------------------------------------------------------------------
     def read(self, table: str) -> DataFrame:
         schema = TABLES[table]
+        if not path_exists(self.spark, self.path(table)):
+            return self._empty(schema)
         if table == "tf":
             full = T.StructType(schema.fields + [T.StructField("batch", T.StringType())])
         elif table == "clouds":
@@ -115,6 +119,8 @@ class CorpusIndex:
 
     def tf_batch(self, batch: str) -> DataFrame:
         """Counts of one batch; the partition filter prunes every other batch."""
+        if not path_exists(self.spark, self.path("tf")):
+            return self._empty(schemas.TF)
         schema = T.StructType(schemas.TF.fields + [T.StructField("batch", T.StringType())])
         return (self.spark.read.schema(schema).parquet(self.path("tf"))
                 .where(F.col("batch") == str(batch)).select("name", "word", "counts"))
@@ -128,6 +134,29 @@ class CorpusIndex:
     def clouds(self) -> DataFrame:
         return self.read("clouds")
 
+    def views(self, prefix: str = "") -> list[str]:
+        """Register the four tables as temporary views for SQL; returns the view names.
+
+        Run SQL over them with bound parameters, never by formatting values
+        into the text: ``spark.sql("SELECT word, tfidf FROM tfidf WHERE name = :name",
+        args={"name": name})``.
+        """
+        names = []
+        for t in TABLES:
+            self.read(t).createOrReplaceTempView(prefix + t)
+            names.append(prefix + t)
+        return names
+
+    def export_clouds(self, names: DataFrame, folder: str) -> None:
+        """Write the pictures of ``names`` as files under ``folder``/name=<name>/.
+
+        Only those names' folders are replaced (dynamic partition overwrite);
+        exported pictures of other names stay.
+        """
+        pics = self.read("clouds").join(names.select("name").distinct(), "name", "left_semi")
+        (pics.select("name", "svg").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("name").text(folder))
+
     def counts(self) -> DataFrame:
         """(table_name, row_count) of the four tables."""
         parts = [self.read(t).agg(F.count(F.lit(1)).alias("row_count"))
@@ -172,6 +201,9 @@ class CorpusIndex:
     def put_clouds(self, clouds: DataFrame) -> None:
         """Store one cloud per name, replacing those names' previous clouds only."""
         new = clouds.select("name", "svg").withColumn("bucket", bucket_of("name"))
+        if not path_exists(self.spark, self.path("clouds")):
+            self.replace_clouds(clouds)
+            return
         old = self.read("clouds").withColumn("bucket", bucket_of("name"))
         touched = new.select("bucket").distinct()
         kept = (old.join(touched, "bucket", "left_semi")

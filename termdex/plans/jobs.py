@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from termdex.operators.clouds import cloud_layout, cloud_render
 from termdex.operators.frequencies import df_delete, df_merge, document_frequency
-from termdex.operators.scoring import TOP_K, cloud_weights, score_documents, tfidf_batch, top_terms
+from termdex.operators.scoring import (TOP_K, cloud_weights, counts_weighted_terms, score_documents,
+                                      tfidf_batch, top_terms)
 from termdex.plans.index import CorpusIndex
 from termdex.schemas import GLOBAL
 
@@ -25,6 +26,11 @@ def draw_clouds(scores: DataFrame, k: int = TOP_K) -> DataFrame:
     return cloud_render(cloud_layout(cloud_weights(top_terms(scores, k))))
 
 
+def draw_count_clouds(tf_all: DataFrame, k: int = TOP_K) -> DataFrame:
+    """(name, svg) weighted by raw counts instead of scores (term-frequency clouds)."""
+    return cloud_render(cloud_layout(counts_weighted_terms(tf_all, k)))
+
+
 def ingest(index: CorpusIndex, new_tf: DataFrame, batch: str | None = None,
            draw: bool = True) -> DataFrame:
     """Add new documents' counts to the index and score them.
@@ -45,10 +51,14 @@ def ingest(index: CorpusIndex, new_tf: DataFrame, batch: str | None = None,
 
 
 def rebuild(index: CorpusIndex, draw: bool = True, label: str = GLOBAL) -> DataFrame:
-    """Recompute frequencies, every score and every cloud from the stored counts."""
+    """Recompute frequencies, every score and every cloud from the stored counts.
+
+    The index keeps one row per (name, word), so document frequencies are
+    plain row counts per word: one aggregate, no de-duplication shuffle.
+    """
     tf = index.tf()
-    index.replace("df", document_frequency(tf))
-    index.replace("tfidf", tfidf_batch(tf, label))
+    index.replace("df", document_frequency(tf, distinct_names=False))
+    index.replace("tfidf", tfidf_batch(tf, label, distinct_names=False))
     scores = index.tfidf()
     if draw:
         index.replace_clouds(draw_clouds(scores))
@@ -59,7 +69,7 @@ def delete(index: CorpusIndex, names: DataFrame) -> DataFrame:
     """Remove documents by exact name: their counts and clouds; frequencies are refreshed."""
     index.replace_tf(df_delete(index.tf(), names))
     index.drop_clouds(names)
-    index.replace("df", document_frequency(index.tf()))
+    index.replace("df", document_frequency(index.tf(), distinct_names=False))
     return index.df()
 
 

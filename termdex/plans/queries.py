@@ -15,14 +15,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termdex.operators import arrival, clouds, quality, replay, scoring, tokens, uploads
-from termdex.operators.frequencies import (document_frequency, document_presence, documents_only,
-                                           global_term_frequency, term_frequency)
+from termdex.operators.frequencies import (cluster_by_word, document_frequency, document_presence,
+                                           documents_only, global_term_frequency, label_document,
+                                           term_frequency)
 from termdex.operators.frequencies import df_merge as merge_frequencies
 from termdex.operators.frequencies import tf_with_global as add_global
 from termdex.plans import jobs
 from termdex.plans.index import CorpusIndex, import_tables
 from termdex import schemas
 from termdex.schemas import GLOBAL
+from termdex.session import materialize
 from termdex.sources import tables
 from termdex.streaming.uploads import UploadStreamJob, run_upload_stream, table_stream
 
@@ -48,9 +50,13 @@ def new_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def corpus_counts(spark: SparkSession, root: str) -> DataFrame:
-    """(name, word, counts) of the shared documents table, name = id as a string."""
+    """(name, word, counts) of the shared documents table, name = id as a string.
+
+    Tokenising is the expensive step and the scores read the counts twice, so
+    the counts are written once to the work folder.
+    """
     docs = tokens.spread(tables.documents(spark, root))
-    return term_frequency(tokens.text_words(docs))
+    return materialize(term_frequency(tokens.text_words(docs)), "corpus-counts")
 
 
 def corpus_counts_with_seq(spark: SparkSession, root: str) -> DataFrame:
@@ -288,7 +294,9 @@ def arrival_scores_backfill(spark: SparkSession, root: str) -> DataFrame:
     lines = uploads.document_lines(tables.upload_lines(spark, root), acc)
     tf = uploads.upload_term_frequency(lines).join(
         acc.select("name", F.col("request_id").alias("seq")), "name")
-    return arrival.tfidf_at_arrival(tf, tables.df_snapshot(spark, root))
+    ids = tables.requests(spark, root).where(F.col("kind") == "upload") \
+        .agg(F.min("request_id"), F.max("request_id")).first()
+    return arrival.tfidf_at_arrival(tf, tables.df_snapshot(spark, root), seq_range=tuple(ids))
 
 
 # -- index checks and summaries -----------------------------------------------------------
@@ -330,7 +338,8 @@ def documents_top_terms(spark: SparkSession, root: str, k: int = 10) -> DataFram
 
 
 def documents_arrival_scores(spark: SparkSession, root: str) -> DataFrame:
-    return arrival.tfidf_at_arrival(corpus_counts_with_seq(spark, root))
+    ids = tables.read_table(spark, root, "documents").agg(F.min("doc_id"), F.max("doc_id")).first()
+    return arrival.tfidf_at_arrival(corpus_counts_with_seq(spark, root), seq_range=tuple(ids))
 
 
 def ingest_corpus(spark: SparkSession, stored_docs: DataFrame, new_docs: DataFrame,
@@ -377,3 +386,29 @@ def stream_term_counts(spark: SparkSession, root: str) -> DataFrame:
 def stream_arrival_scores(spark: SparkSession, root: str) -> DataFrame:
     """Run the upload stream; return each upload's score as of its arrival."""
     return _stream(spark, root, {"arrival"}, draw=False).arrival_scores()
+
+
+# -- building blocks over the stored tables -----------------------------------------------
+def stacked_frequencies(spark: SparkSession, root: str) -> DataFrame:
+    """The stored frequencies stacked on the new documents' presence marks, duplicates kept."""
+    return tables.df_snapshot(spark, root).select("word", "df").unionByName(
+        document_presence(new_counts(spark, root)))
+
+
+def clustered_counts(spark: SparkSession, root: str) -> DataFrame:
+    """The stored counts clustered by word, as written before a store; rows are unchanged."""
+    return cluster_by_word(stored_counts(spark, root))
+
+
+def labelled_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Corpus totals per word labelled as one document, the pseudo-document's counts."""
+    return label_document(stored_global_term_frequency(spark, root), GLOBAL)
+
+
+def scores_through_sql(spark: SparkSession, root: str, name: str | None = None) -> DataFrame:
+    """One document's scores selected with SQL over named views, the name bound as a parameter."""
+    tf = stored_counts(spark, root)
+    if name is None:
+        name = busiest_name(tf) or GLOBAL
+    scoring.tfidf_batch(tf).createOrReplaceTempView("tfidf")
+    return spark.sql("SELECT word, tfidf FROM tfidf WHERE name = :name", args={"name": name})

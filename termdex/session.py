@@ -54,3 +54,18 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8,
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
+
+
+def materialize(df, label: str):
+    """Write ``df`` as Parquet to a new folder under the work folder and read it back.
+
+    Used where a plan would otherwise compute the same expensive input more
+    than once (Catalyst prunes each use differently, which defeats exchange
+    reuse).  It also cuts the lineage, so a lost executor does not recompute
+    the whole history.  The folder belongs to this run and is left for the
+    work folder's own retention.
+    """
+    spark = df.sparkSession
+    path = fresh_dir(spark, label)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
