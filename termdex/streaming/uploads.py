@@ -10,15 +10,18 @@ files in two folders).  They are unioned into one stream and handled by
 2. recomputes which uploads are accepted from every request seen so far (a
    name goes to its smallest request id, however requests were batched) and
    sums the per-batch counts of those uploads into documents;
-3. rewrites the outputs: stored counts, stored frequencies (snapshot plus the
-   accepted documents holding each word), arrival-order scores, the reject
-   report and the clouds of documents touched in this batch.
+3. rewrites the stored counts of the documents touched in this batch (names
+   whose holder changed or whose holder got new lines), one hash bucket of
+   names at a time; then the stored frequencies (snapshot plus the streamed
+   documents holding each word), arrival-order scores, the reject report and
+   the clouds of the touched documents.
 
 Progress lives in the stream checkpoint and state lives in tables, where
 deletes and rebuilds can reach it; nothing is kept in the state store, so the
 results do not depend on batch boundaries, replays, lines arriving before
-their request, or restarts.  Step 2 reads all state, so a batch costs time in
-proportion to what has arrived so far.
+their request, or restarts.  Line counts are read only for the touched
+buckets; the accepted set (one row per upload), the frequencies (one row per
+word) and the arrival scores are recomputed per batch.
 """
 
 from __future__ import annotations
@@ -37,6 +40,7 @@ from termdex.operators.scoring import score_documents
 from termdex.plans.index import CorpusIndex, import_tables, path_exists
 from termdex.plans.jobs import draw_clouds
 from termdex.schemas import GLOBAL
+from termdex.session import materialize
 
 ARRIVAL = T.StructType([
     T.StructField("source", T.StringType()),
@@ -53,6 +57,19 @@ ARRIVAL = T.StructType([
 LINE_KEYS = T.StructType([T.StructField("upload_id", T.LongType()),
                           T.StructField("line_no", T.LongType())])
 
+LINE_COUNTS = T.StructType([T.StructField("upload_id", T.LongType()),
+                            T.StructField("word", T.StringType()),
+                            T.StructField("counts", T.LongType()),
+                            T.StructField("ubucket", T.IntegerType()),
+                            T.StructField("batch", T.LongType())])
+
+# Hash buckets of names (documents) and of upload ids in the stream state.
+STATE_BUCKETS = 64
+
+
+def _bucket(col: str, buckets: int):
+    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
+
 
 def table_stream(spark: SparkSession, folder: str, schema: T.StructType, glob: str | None = None,
                  max_files_per_trigger: int | None = None) -> DataFrame:
@@ -88,6 +105,7 @@ class UploadStreamJob:
     state: str
     label: str = GLOBAL
     draw: bool = True
+    buckets: int = STATE_BUCKETS
     outputs: set = field(default_factory=lambda: {"tf", "df", "scores", "arrival", "clouds"})
 
     def _part(self, name: str) -> str:
@@ -124,44 +142,91 @@ class UploadStreamJob:
         self._write(lines.select("upload_id", "line_no"), "line_keys", batch_id)
         counts = (lines.where(F.col("line").isNotNull())
                   .select("upload_id", F.explode(tokens("line")).alias("word"))
-                  .groupBy("upload_id", "word").agg(F.count(F.lit(1)).alias("counts")))
-        self._write(counts, "line_counts", batch_id)
+                  .groupBy("upload_id", "word").agg(F.count(F.lit(1)).alias("counts"))
+                  .withColumn("ubucket", _bucket("upload_id", self.buckets)))
+        (counts.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("ubucket", "batch")
+         .parquet(self._part("line_counts")))
 
     # steps 2 and 3
     def _refresh(self, batch_id: int) -> None:
+        spark, index = self.spark, self.index
         reqs = self._read("requests", schemas.REQUESTS, batch_id)
-        counts_schema = T.StructType([T.StructField("upload_id", T.LongType()),
-                                      T.StructField("word", T.StringType()),
-                                      T.StructField("counts", T.LongType())])
-        status = uploads.reject_duplicates(reqs, self.index.tf_batch("imported"), self.label)
-        self.index.report("stream_uploads", status)
-        acc = self.index.read_report("stream_uploads").where(F.col("status") == "accepted") \
-            .select("request_id", "name")
-        per_upload = (self._read("line_counts", counts_schema, batch_id)
-                      .groupBy("upload_id", "word").agg(F.sum("counts").alias("counts")))
-        docs = per_upload.join(acc.withColumnRenamed("request_id", "upload_id"), "upload_id")
-        if "tf" in self.outputs or "df" in self.outputs or "clouds" in self.outputs:
-            self.index.append_tf(docs.select("name", "word", "counts"), "stream")
-        new_tf = self.index.tf_batch("stream")
-        if "df" in self.outputs or "clouds" in self.outputs:
-            self.index.replace("df", df_merge(self.base_df, new_tf))
+        status = uploads.reject_duplicates(reqs, index.tf_batch("imported"), self.label)
+        index.report("stream_uploads", status)
+        acc = (index.read_report("stream_uploads").where(F.col("status") == "accepted")
+               .select("request_id", "name", _bucket("name", self.buckets).alias("nbucket")))
+        old_acc_path = self._part("accepted")
+        old_acc = (spark.read.parquet(old_acc_path) if path_exists(spark, old_acc_path)
+                   else acc.limit(0))
+        grown = (spark.read.parquet(self._part("line_keys")).where(F.col("batch") == batch_id)
+                 .select(F.col("upload_id").alias("request_id")).distinct())
+        touched = (acc.join(old_acc, ["request_id", "name", "nbucket"], "left_anti")
+                   .unionByName(acc.join(grown, "request_id", "left_semi"))
+                   .select("nbucket").distinct())
+        # At most `buckets` small integers reach the driver.
+        nbuckets = sorted(r.nbucket for r in touched.collect())
+        if nbuckets:
+            self._rewrite_buckets(batch_id, acc, nbuckets)
+        acc.write.mode("overwrite").parquet(old_acc_path)
         if "arrival" in self.outputs:
-            seq = docs.select("name", "word", "counts", F.col("upload_id").alias("seq"))
+            every = self._docs(acc, batch_id, None)
+            seq = every.select("name", "word", "counts", F.col("upload_id").alias("seq"))
             arrival.tfidf_at_arrival(seq, self.base_df).write.mode("overwrite") \
                 .parquet(self._part("arrival_scores"))
+
+    def _docs(self, holders: DataFrame, batch_id: int, ubuckets: list | None) -> DataFrame:
+        """(name, word, counts, upload_id) of the holder uploads, from the recorded line counts."""
+        counts = self.spark.read.schema(LINE_COUNTS).parquet(self._part("line_counts")) \
+            .where(F.col("batch") <= batch_id)
+        if ubuckets is not None:
+            counts = counts.where(F.col("ubucket").isin(ubuckets))
+        per_upload = counts.groupBy("upload_id", "word").agg(F.sum("counts").alias("counts"))
+        return per_upload.join(holders.select(F.col("request_id").alias("upload_id"), "name"),
+                               "upload_id")
+
+    def _rewrite_buckets(self, batch_id: int, acc: DataFrame, nbuckets: list) -> None:
+        """Recompute the documents of the touched name buckets, then the frequencies.
+
+        Only partitions ``batch=stream-<bucket>`` of the touched buckets are
+        rewritten, from the recorded line counts of their holders (the
+        partition filters prune the rest), so writing the same batch again
+        gives the same rows.  Frequencies are then the stored ones plus the
+        presence of every streamed document.
+        """
+        spark, index = self.spark, self.index
+        holders = acc.where(F.col("nbucket").isin(nbuckets)).withColumn(
+            "ubucket", _bucket("request_id", self.buckets))
+        # At most `buckets` small integers reach the driver.
+        ubuckets = sorted(r.ubucket for r in holders.select("ubucket").distinct().collect())
+        docs = materialize(self._docs(holders, batch_id, ubuckets)
+                           .withColumn("nbucket", _bucket("name", self.buckets)), "stream-docs")
+        parts = [f"stream-{b}" for b in nbuckets]
+        tf_schema = T.StructType(schemas.TF.fields + [T.StructField("batch", T.StringType())])
+        written = {f"stream-{r.nbucket}" for r in docs.select("nbucket").distinct().collect()}
+        existing = set()
+        if path_exists(spark, index.path("tf")):
+            existing = {r.batch for r in spark.read.schema(tf_schema).parquet(index.path("tf"))
+                        .where(F.col("batch").isin(parts)).select("batch").distinct().collect()}
+        rows = docs.select("name", "word", "counts",
+                           F.concat(F.lit("stream-"), F.col("nbucket").cast("string")).alias("batch"))
+        if existing - written:
+            # A bucket lost all its rows, and a dynamic overwrite cannot empty a partition.
+            kept = (spark.read.schema(tf_schema).parquet(index.path("tf"))
+                    .where(~F.col("batch").isin(parts)))
+            staged = materialize(kept.unionByName(rows), "stream-tf")
+            (staged.write.mode("overwrite").option("partitionOverwriteMode", "static")
+             .partitionBy("batch").parquet(index.path("tf")))
+        else:
+            (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("batch").parquet(index.path("tf")))
+        if {"df", "clouds"} & self.outputs:
+            streamed = (spark.read.schema(tf_schema).parquet(index.path("tf"))
+                        .where(F.col("batch").startswith("stream-")))
+            index.replace("df", df_merge(self.base_df, streamed))
         if self.draw and "clouds" in self.outputs:
-            touched = self._touched(batch_id, acc)
-            changed = new_tf.join(touched, "name", "left_semi")
-            self.index.put_clouds(draw_clouds(score_documents(changed, self.index.df())))
-
-    def _touched(self, batch_id: int, acc: DataFrame) -> DataFrame:
-        this = self.spark.read.parquet(self._part("line_keys")).where(F.col("batch") == batch_id) \
-            .select("upload_id").distinct()
-        reqs = self.spark.read.parquet(self._part("requests")).where(F.col("batch") == batch_id) \
-            .select(F.col("request_id").alias("upload_id"))
-        ids = this.unionByName(reqs)
-        return acc.join(ids.withColumnRenamed("upload_id", "request_id"), "request_id", "left_semi") \
-            .select("name")
+            index.put_clouds(draw_clouds(score_documents(
+                docs.select("name", "word", "counts"), index.df())))
 
     def arrival_scores(self) -> DataFrame:
         return self.spark.read.schema(schemas.TFIDF).parquet(self._part("arrival_scores"))
