@@ -179,6 +179,40 @@ class CorpusIndex:
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch").parquet(self.path("tf")))
 
+    def _tf_with_batch(self) -> DataFrame:
+        schema = T.StructType(schemas.TF.fields + [T.StructField("batch", T.StringType())])
+        return self.spark.read.schema(schema).parquet(self.path("tf"))
+
+    def delete_names(self, names: DataFrame) -> None:
+        """Remove every stored row of the given document names (exact match).
+
+        Only the batch partitions that hold one of the names are rewritten
+        (staged, then a dynamic partition overwrite).  When a batch would be
+        left empty, the whole table is rewritten instead, since an overwrite
+        cannot empty a partition it writes no rows to.
+        """
+        if not path_exists(self.spark, self.path("tf")):
+            return
+        gone = names.select("name").distinct()
+        tf = self._tf_with_batch()
+        # One small string per affected ingest batch reaches the driver.
+        hit = [r.batch for r in tf.join(gone, "name", "left_semi").select("batch").distinct().collect()]
+        if not hit:
+            return
+        kept = tf.where(F.col("batch").isin(hit)).join(gone, "name", "left_anti")
+        staged, path = self._stage(kept, "tf-delete")
+        left = {r.batch for r in staged.select("batch").distinct().collect()}
+        if left == set(hit):
+            (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("batch").parquet(self.path("tf")))
+        else:
+            rest, rest_path = self._stage(
+                tf.where(~F.col("batch").isin(hit)).unionByName(staged), "tf-rest")
+            (rest.write.mode("overwrite").option("partitionOverwriteMode", "static")
+             .partitionBy("batch").parquet(self.path("tf")))
+            remove_own(self.spark, rest_path)
+        remove_own(self.spark, path)
+
     def replace_tf(self, tf: DataFrame) -> None:
         """Replace all stored counts (staged, since the new rows usually derive from the old)."""
         staged, path = self._stage(tf.select("name", "word", "counts",

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termdex.operators.clouds import cloud_layout, cloud_render
-from termdex.operators.frequencies import df_delete, df_merge, document_frequency
+from termdex.operators.frequencies import df_merge, document_frequency
 from termdex.operators.scoring import (TOP_K, cloud_weights, counts_weighted_terms, score_documents,
                                       tfidf_batch, top_terms)
 from termdex.plans.index import CorpusIndex
@@ -67,7 +67,7 @@ def rebuild(index: CorpusIndex, draw: bool = True, label: str = GLOBAL) -> DataF
 
 def delete(index: CorpusIndex, names: DataFrame) -> DataFrame:
     """Remove documents by exact name: their counts and clouds; frequencies are refreshed."""
-    index.replace_tf(df_delete(index.tf(), names))
+    index.delete_names(names)
     index.drop_clouds(names)
     index.replace("df", document_frequency(index.tf(), distinct_names=False))
     return index.df()

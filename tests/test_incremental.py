@@ -111,3 +111,12 @@ def test_clear_keeps_definitions(spark):
     assert first == second == {"tf": 0, "df": 0, "tfidf": 0, "clouds": 0}
     assert index.tf().schema.fieldNames() == ["name", "word", "counts"]
     assert index.tf().where(F.col("name") == "x").count() == 0
+
+
+def test_delete_can_empty_a_whole_batch(spark):
+    index = CorpusIndex.create(spark)
+    index.append_tf(spark.createDataFrame([("a", "data", 1), ("a", "word", 2)], TF), "one")
+    index.append_tf(spark.createDataFrame([("b", "data", 3), ("c", "text", 1)], TF), "two")
+    jobs.delete(index, spark.createDataFrame([("a",), ("c",), ("nobody",)], "name string"))
+    assert sorted(index.tf().collect()) == [("b", "data", 3)]
+    assert {r.word: r.df for r in index.df().collect()} == {"data": 1}
