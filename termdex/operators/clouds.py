@@ -96,7 +96,8 @@ def place_words(pdf: pd.DataFrame) -> pd.DataFrame:
             continue
         c0, r0, cw, ch = spot
         # The new box adds its overlap with every prefix rectangle to the integral image.
-        s += np.outer(np.clip(steps_r - r0, 0, ch), np.clip(steps_c - c0, 0, cw)).astype(np.int32)
+        s += np.multiply.outer(np.minimum(np.maximum(steps_r - r0, 0), ch),
+                               np.minimum(np.maximum(steps_c - c0, 0), cw)).astype(np.int32)
         font_cap = size
         shade = int(round(200 - 170 * float(weight)))
         out.append((name, word, c0 * CELL, r0 * CELL, cw * CELL, ch * CELL, size, rotated, shade))

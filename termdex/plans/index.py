@@ -233,11 +233,17 @@ class CorpusIndex:
             remove_own(self.spark, path)
 
     def put_clouds(self, clouds: DataFrame) -> None:
-        """Store one cloud per name, replacing those names' previous clouds only."""
-        new = clouds.select("name", "svg").withColumn("bucket", bucket_of("name"))
+        """Store one cloud per name, replacing those names' previous clouds only.
+
+        The new pictures are staged first (they are read three times: for the
+        touched buckets, the replaced names and the rows themselves), then
+        each touched bucket is rewritten with its other names' pictures kept.
+        """
         if not path_exists(self.spark, self.path("clouds")):
             self.replace_clouds(clouds)
             return
+        new, new_path = self._stage(clouds.select("name", "svg").withColumn("bucket", bucket_of("name")),
+                                    "clouds-new")
         old = self.read("clouds").withColumn("bucket", bucket_of("name"))
         touched = new.select("bucket").distinct()
         kept = (old.join(touched, "bucket", "left_semi")
@@ -246,6 +252,7 @@ class CorpusIndex:
         (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("bucket").parquet(self.path("clouds")))
         remove_own(self.spark, path)
+        remove_own(self.spark, new_path)
 
     def report(self, label: str, rows: DataFrame) -> None:
         """Store a job report (for instance rejected uploads and their status)."""
