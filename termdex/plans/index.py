@@ -67,6 +67,7 @@ class CorpusIndex:
         self.spark = spark
         self.root = root.rstrip("/")
         self._run = uuid.uuid4().hex[:8]
+        self._report_schemas: dict = {}
 
     # -- creation -------------------------------------------------------------------------
     @classmethod
@@ -170,7 +171,7 @@ class CorpusIndex:
     def _stage(self, df: DataFrame, label: str) -> tuple[DataFrame, str]:
         path = f"{self.root}/_staging/{label}-{self._run}-{uuid.uuid4().hex[:6]}"
         df.write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path), path
+        return self.spark.read.schema(df.schema).parquet(path), path
 
     def append_tf(self, tf: DataFrame, batch: str) -> None:
         """Add counts as batch ``batch``; writing the same batch again replaces it."""
@@ -257,9 +258,12 @@ class CorpusIndex:
     def report(self, label: str, rows: DataFrame) -> None:
         """Store a job report (for instance rejected uploads and their status)."""
         rows.write.mode("overwrite").parquet(f"{self.root}/reports/{label}")
+        self._report_schemas[label] = rows.schema
 
     def read_report(self, label: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root}/reports/{label}")
+        schema = self._report_schemas.get(label)
+        reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
+        return reader.parquet(f"{self.root}/reports/{label}")
 
     def replace_clouds(self, clouds: DataFrame) -> None:
         """Replace every stored cloud."""

@@ -68,4 +68,4 @@ def materialize(df, label: str):
     spark = df.sparkSession
     path = fresh_dir(spark, label)
     df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -157,9 +157,11 @@ class UploadStreamJob:
         acc = (index.read_report("stream_uploads").where(F.col("status") == "accepted")
                .select("request_id", "name", _bucket("name", self.buckets).alias("nbucket")))
         old_acc_path = self._part("accepted")
-        old_acc = (spark.read.parquet(old_acc_path) if path_exists(spark, old_acc_path)
-                   else acc.limit(0))
-        grown = (spark.read.parquet(self._part("line_keys")).where(F.col("batch") == batch_id)
+        old_acc = (spark.read.schema(acc.schema).parquet(old_acc_path)
+                   if path_exists(spark, old_acc_path) else acc.limit(0))
+        keys_schema = T.StructType(LINE_KEYS.fields + [T.StructField("batch", T.LongType())])
+        grown = (spark.read.schema(keys_schema).parquet(self._part("line_keys"))
+                 .where(F.col("batch") == batch_id)
                  .select(F.col("upload_id").alias("request_id")).distinct())
         touched = (acc.join(old_acc, ["request_id", "name", "nbucket"], "left_anti")
                    .unionByName(acc.join(grown, "request_id", "left_semi"))
@@ -229,7 +231,11 @@ class UploadStreamJob:
                 docs.select("name", "word", "counts"), index.df())))
 
     def arrival_scores(self) -> DataFrame:
-        return self.spark.read.schema(schemas.TFIDF).parquet(self._part("arrival_scores"))
+        """(name, word, tfidf) of every streamed upload as of its arrival."""
+        path = self._part("arrival_scores")
+        if not path_exists(self.spark, path):
+            return self.index._empty(schemas.TFIDF)
+        return self.spark.read.schema(schemas.TFIDF).parquet(path)
 
 
 def run_upload_stream(spark: SparkSession, requests: DataFrame, lines: DataFrame,
@@ -251,8 +257,10 @@ def run_upload_stream(spark: SparkSession, requests: DataFrame, lines: DataFrame
         index.append_tf(stored_tf, "imported")
     base_path = f"{index.root}/_base_df"
     if not path_exists(spark, base_path):
-        stored_df.select("word", "df").write.mode("overwrite").parquet(base_path)
-    base_df = spark.read.parquet(base_path)
+        base = stored_df.select(F.col("word").cast("string").alias("word"),
+                                F.col("df").cast("long").alias("df"))
+        base.write.mode("overwrite").parquet(base_path)
+    base_df = spark.read.schema(schemas.DF).parquet(base_path)
     job = UploadStreamJob(spark, index, base_df, state or f"{index.root}/_stream_state",
                           draw=draw, outputs=outputs or {"tf", "df", "arrival", "clouds"})
     writer = (arrivals(requests, lines).writeStream.foreachBatch(job.handle)
