@@ -11,6 +11,8 @@ they are ignored everywhere except by the validation query that reports them.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -410,5 +412,9 @@ def scores_through_sql(spark: SparkSession, root: str, name: str | None = None)
     tf = stored_counts(spark, root)
     if name is None:
         name = busiest_name(tf) or GLOBAL
-    scoring.tfidf_batch(tf).createOrReplaceTempView("tfidf")
-    return spark.sql("SELECT word, tfidf FROM tfidf WHERE name = :name", args={"name": name})
+    view = f"tfidf_{uuid.uuid4().hex[:8]}"
+    scoring.tfidf_batch(tf).createOrReplaceTempView(view)
+    try:
+        return spark.sql(f"SELECT word, tfidf FROM {view} WHERE name = :name", args={"name": name})
+    finally:
+        spark.catalog.dropTempView(view)
