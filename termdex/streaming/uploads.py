@@ -13,15 +13,17 @@ files in two folders).  They are unioned into one stream and handled by
 3. rewrites the stored counts of the documents touched in this batch (names
    whose holder changed or whose holder got new lines), one hash bucket of
    names at a time; then the stored frequencies (snapshot plus the streamed
-   documents holding each word), arrival-order scores, the reject report and
-   the clouds of the touched documents.
+   documents holding each word), the arrival-order scores from the first
+   changed upload's id range on, the reject report and the clouds of the
+   touched documents.
 
 Progress lives in the stream checkpoint and state lives in tables, where
 deletes and rebuilds can reach it; nothing is kept in the state store, so the
 results do not depend on batch boundaries, replays, lines arriving before
 their request, or restarts.  Line counts are read only for the touched
-buckets; the accepted set (one row per upload), the frequencies (one row per
-word) and the arrival scores are recomputed per batch.
+buckets and scores only for the id ranges that can change; the accepted set
+(one row per upload) and the frequencies (one row per word) are recomputed
+per batch.
 """
 
 from __future__ import annotations
@@ -65,6 +67,10 @@ LINE_COUNTS = T.StructType([T.StructField("upload_id", T.LongType()),
 
 # Hash buckets of names (documents) and of upload ids in the stream state.
 STATE_BUCKETS = 64
+# Upload ids per partition of the stored arrival scores.
+SCORE_RANGE = 1024
+
+SCORES = T.StructType(schemas.TFIDF.fields + [T.StructField("srange", T.LongType())])
 
 
 def _bucket(col: str, buckets: int):
@@ -106,6 +112,7 @@ class UploadStreamJob:
     label: str = GLOBAL
     draw: bool = True
     buckets: int = STATE_BUCKETS
+    score_range: int = SCORE_RANGE
     outputs: set = field(default_factory=lambda: {"tf", "df", "scores", "arrival", "clouds"})
 
     def _part(self, name: str) -> str:
@@ -166,16 +173,55 @@ class UploadStreamJob:
         touched = (acc.join(old_acc, ["request_id", "name", "nbucket"], "left_anti")
                    .unionByName(acc.join(grown, "request_id", "left_semi"))
                    .select("nbucket").distinct())
+        changed = (acc.join(old_acc, ["request_id", "name", "nbucket"], "left_anti")
+                   .unionByName(acc.join(grown, "request_id", "left_semi")))
+        first_changed = changed.agg(F.min("request_id")).first()[0]
         # At most `buckets` small integers reach the driver.
         nbuckets = sorted(r.nbucket for r in touched.collect())
         if nbuckets:
             self._rewrite_buckets(batch_id, acc, nbuckets)
+        if "arrival" in self.outputs and first_changed is not None:
+            self._rescore_from(acc, first_changed)
         acc.write.mode("overwrite").parquet(old_acc_path)
-        if "arrival" in self.outputs:
-            every = self._docs(acc, batch_id, None)
-            seq = every.select("name", "word", "counts", F.col("upload_id").alias("seq"))
-            arrival.tfidf_at_arrival(seq, self.base_df).write.mode("overwrite") \
-                .parquet(self._part("arrival_scores"))
+
+    def _rescore_from(self, acc: DataFrame, first_changed: int) -> None:
+        """Rewrite the arrival scores of every upload from ``first_changed``'s range on.
+
+        A document's score depends only on the documents that arrived up to it,
+        so ranges before the first changed upload keep their stored scores.
+        Earlier documents enter only through a per-word count; the ordered work
+        covers the rewritten ranges alone.  Documents are read from the stored
+        streamed counts, not recomputed from the line counts.
+        """
+        spark, index, width = self.spark, self.index, self.score_range
+        start = (first_changed // width) * width
+        tf_schema = T.StructType(schemas.TF.fields + [T.StructField("batch", T.StringType())])
+        streamed = (spark.read.schema(tf_schema).parquet(index.path("tf"))
+                    .where(F.col("batch").startswith("stream-")).drop("batch")
+                    .join(acc.select("name", F.col("request_id").alias("seq")), "name"))
+        earlier = (streamed.where(F.col("seq") < start).groupBy("word")
+                   .agg(F.count(F.lit(1)).alias("df")))
+        base = (self.base_df.select("word", "df").unionByName(earlier)
+                .groupBy("word").agg(F.sum("df").alias("df")))
+        later = streamed.where(F.col("seq") >= start)
+        scores = (arrival.tfidf_at_arrival(later, base, keep_seq=True)
+                  .withColumn("srange", F.expr(f"seq div {int(width)}")).drop("seq"))
+        path = self._part("arrival_scores")
+        scores = materialize(scores, "stream-scores")
+        written = {r.srange for r in scores.select("srange").distinct().collect()}
+        stale = set()
+        if path_exists(spark, path):
+            stale = {r.srange for r in spark.read.schema(SCORES).parquet(path)
+                     .where(F.col("srange") >= start // width).select("srange").distinct().collect()}
+        if stale - written:
+            # A range lost all its documents; rewrite the whole table from the staged rows.
+            kept = spark.read.schema(SCORES).parquet(path).where(F.col("srange") < start // width)
+            rows = materialize(kept.unionByName(scores), "stream-scores-all")
+            rows.write.mode("overwrite").option("partitionOverwriteMode", "static") \
+                .partitionBy("srange").parquet(path)
+        else:
+            scores.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+                .partitionBy("srange").parquet(path)
 
     def _docs(self, holders: DataFrame, batch_id: int, ubuckets: list | None) -> DataFrame:
         """(name, word, counts, upload_id) of the holder uploads, from the recorded line counts."""
@@ -235,7 +281,7 @@ class UploadStreamJob:
         path = self._part("arrival_scores")
         if not path_exists(self.spark, path):
             return self.index._empty(schemas.TFIDF)
-        return self.spark.read.schema(schemas.TFIDF).parquet(path)
+        return self.spark.read.schema(SCORES).parquet(path).select("name", "word", "tfidf")
 
 
 def run_upload_stream(spark: SparkSession, requests: DataFrame, lines: DataFrame,
