@@ -31,8 +31,6 @@ GLYPH_WIDTH = 0.6
 LINE_HEIGHT = 1.15
 # About one word in ten is drawn vertically.
 ROTATE_EVERY = 10
-
-
 # Placement grid cell, in pixels; boxes are whole cells, so boxes never overlap.
 CELL = 5
 
