@@ -14,7 +14,7 @@ def work_dir(spark: SparkSession) -> str:
 
     It is the folder the cluster names in ``spark.checkpoint.dir``.  When that
     setting is absent and Spark runs in local mode, a folder under the system
-    temporary directory is made and registered; on a cluster an unset value is
+    temporary directory is made and set as Spark's checkpoint folder; on a cluster an unset value is
     an error, since a machine-local folder is not visible to executors.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
@@ -24,7 +24,6 @@ def work_dir(spark: SparkSession) -> str:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         path = tempfile.mkdtemp(prefix="termdex-")
-        spark.conf.set("spark.checkpoint.dir", path)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")

@@ -24,7 +24,7 @@ def spark():
          .getOrCreate())
     s.sparkContext.setLogLevel("ERROR")
     if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", work)
+        s.sparkContext.setCheckpointDir(work)
     yield s
 
 
