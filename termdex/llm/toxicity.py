@@ -20,7 +20,10 @@ from termdex.llm.labelled import sample_labels
 from termdex.llm.tokenizing import slices
 
 BUCKETS = 1 << 18
-LEAST_DOCUMENTS = 5
+# A sentence's log odds before fitting.
+FIRST_BIAS = -10.0
+# Standard deviations by which a feature must be more frequent in toxic documents to count.
+SIGNIFICANT = 3.0
 # Bytes of a word's beginning that count as its stem.
 STEM = 4
 # Bytes that count in a word: ASCII letters and digits, and everything beyond ASCII.
@@ -74,7 +77,7 @@ def noisy_or(scores: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = 5_000, passes: int = 80,
-                 rate: float = 0.15, decay: float = 1e-4) -> ToxicityModel:
+                 rate: float = 0.3, decay: float = 1e-4) -> ToxicityModel:
     """Fit the model to at most ``rows`` labelled documents (doc_id, toxic).
 
     Only their word buckets reach the driver.  Without documents of both labels
@@ -119,16 +122,21 @@ def _fit(words: np.ndarray, starts: np.ndarray, ends: np.ndarray, label: np.ndar
     counts = np.diff(starts, append=len(words))
     of = np.repeat(np.arange(len(starts)), counts)
     doc = np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0))
-    # Words of fewer than LEAST_DOCUMENTS documents say nothing about others; all share weight 0.
-    pairs = np.unique(words.astype(np.int64) * len(ends) + doc[of]) // len(ends)
-    used, spread = np.unique(pairs, return_counts=True)
-    used = used[spread >= LEAST_DOCUMENTS]
+    # Only features that toxic documents hold significantly more often take part; the rest weigh 0.
+    pairs = np.unique(words.astype(np.int64) * len(ends) + doc[of])
+    feature, toxic = pairs // len(ends), label[pairs % len(ends)] == 1
+    held = np.stack([np.bincount(feature[toxic], minlength=BUCKETS),
+                     np.bincount(feature[~toxic], minlength=BUCKETS)]).astype(float)
+    size = np.array([(label == 1).sum(), (label != 1).sum()], float)
+    share = held.sum(0) / size.sum()
+    spread = np.sqrt(np.maximum(share * (1 - share), 1e-12) * (1 / size).sum())
+    used = np.flatnonzero((held[0] / size[0] - held[1] / size[1]) / spread >= SIGNIFICANT)
     place = np.full(BUCKETS, len(used))
     place[used] = np.arange(len(used))
     at = place[words]
     first = np.concatenate([[0], ends[:-1]])
     theta = np.zeros(len(used) + 2)
-    theta[-1] = -4.0
+    theta[-1] = FIRST_BIAS
     m, v = np.zeros_like(theta), np.zeros_like(theta)
     balance = np.where(label == 1, 0.5 / max(label.mean(), 1e-9), 0.5 / max(1 - label.mean(), 1e-9))
     for t in range(1, passes + 1):
