@@ -8,12 +8,23 @@ encoding the text as a whole at a fraction of the time.
 from __future__ import annotations
 
 import os
+import string
+from array import array
 from collections.abc import Iterator
 
-import numpy as np
-
 # Pieces remembered per task before the memory is emptied.
 REMEMBERED = 800_000
+# Runs of these are tokens of their own; an apostrophe can belong to a word.
+PUNCTUATION = "".join(c for c in string.punctuation if c != "'")
+# Words that show how a tokenizer treats case and letters beyond ASCII.
+PROBES = ("word", "Word", "WORD", "über", "Élan", "niño")
+
+
+def byte_letters() -> dict[int, str]:
+    """The printable character that stands for each byte in a byte-level vocabulary."""
+    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    rest = [b for b in range(256) if b not in shown]
+    return {b: chr(b) for b in shown} | {b: chr(256 + i) for i, b in enumerate(rest)}
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -21,6 +32,49 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+class Pieces(dict):
+    """Ids of text pieces that follow ``lead``, encoded when first asked for.
+
+    A word of Latin-1 letters goes straight to the merge model where that
+    agrees with the whole tokenizer.  Final punctuation and lines are encoded apart.
+    """
+
+    def __init__(self, tokenizer, lead: str, inner: Pieces | None = None):
+        self.tokenizer, self.model, self.lead = tokenizer, tokenizer.model, lead
+        self.inner = self if inner is None else inner  # pieces that follow no space
+        self.letters = byte_letters()
+        self.start, self.lower = "", False
+        self.direct = any(self._agrees(start, lower) for start in (lead, "") for lower in (False, True))
+
+    def _agrees(self, start: str, lower: bool) -> bool:
+        self.start, self.lower = start.replace(" ", self.letters[32]), lower
+        return all(self.word(w) == self.whole(self.lead + w) for w in PROBES)
+
+    def whole(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def word(self, word: str) -> bytes:
+        if self.lower:
+            word = word.lower()
+        if not word.isascii():
+            word = word.encode().decode("latin-1").translate(self.letters)
+        return array("I", [t.id for t in self.model.tokenize(self.start + word)]).tobytes()
+
+    def __missing__(self, piece: str) -> bytes:
+        stem = piece.rstrip(PUNCTUATION)
+        line, end, rest = piece.partition("\n")
+        if self.direct and piece.isalpha() and max(piece) < "\u0100":
+            ids = self.word(piece)
+        elif stem != piece and stem[-1:].isalpha():
+            ids = self[stem] + self.inner[piece[len(stem):]]
+        elif end and line and rest and not line[-1].isspace() and not rest[0].isspace():
+            ids = self[line] + self.inner[end] + self.inner[rest]
+        else:
+            ids = self.whole(self.lead + piece)
+        self[piece] = ids
+        return ids
+
+
 class Encoder:
     """Encodes texts as little-endian unsigned 32-bit ids."""
 
@@ -30,44 +84,21 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.known: dict[str, bytes] = {}
+        self.first = Pieces(self.tokenizer, "")
+        self.later = Pieces(self.tokenizer, " ", self.first)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, as ``encode(text, add_special_tokens=False)`` gives them."""
-        whole = [i for i, t in enumerate(texts) if "  " in t or any(s in t for s in self.special)]
-        odd = dict(zip(whole, self._each([texts[i] for i in whole]), strict=True))
-        cut = [[] if i in odd else t.replace(" ", "\x00 ").split("\x00") for i, t in enumerate(texts)]
-        if any("\x00" in t for t in texts):
-            for i, t in enumerate(texts):
-                if "\x00" in t and i not in odd:
-                    odd[i], cut[i] = self._each([t])[0], []
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        self._learn(set().union(*cut).difference(self.known))
-        known = self.known
-        return [odd[i] if i in odd else b"".join([known[p] for p in pieces])
-                for i, pieces in enumerate(cut)]
-
-    def _each(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
-
-    def _learn(self, pieces: set[str]) -> None:
-        """Encode new pieces; a final comma or full stop after a letter is encoded apart."""
-        known = self.known
-        stems = {p: p[:-1] for p in pieces if p[-1:] in (",", ".") and p[-2:-1].isalpha()}
-        new = sorted((pieces.difference(stems) | set(stems.values()) | {",", "."}) - known.keys())
-        for at in range(0, len(new), 2_000):
-            part = new[at:at + 2_000]
-            e = self.tokenizer.encode(part, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(e.ids, "<u4")
-            ends = np.searchsorted(np.array(e.word_ids, np.int64), np.arange(len(part)), "right") * 4
-            raw, start = ids.tobytes(), 0
-            for piece, end in zip(part, ends.tolist(), strict=True):
-                known[piece] = raw[start:end]
-                start = end
-        for p, stem in stems.items():
-            known[p] = known[stem] + known[p[-1]]
+        for known in (self.first, self.later):
+            if len(known) > REMEMBERED:
+                known.clear()
+        return [self._encode(t) for t in texts]
+
+    def _encode(self, text: str) -> bytes:
+        if "  " in text or any(s in text for s in self.special):
+            return self.first.whole(text)
+        first, *later = text.split(" ")
+        return self.first[first] + b"".join(map(self.later.__getitem__, later))
 
 
 def slices(texts: list[str], characters: int = 300_000) -> Iterator[tuple[int, int]]:
