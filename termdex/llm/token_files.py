@@ -36,8 +36,8 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = 0,
     """
     columns = ["doc_id", "text"]
     rows = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    ordered = rows.repartitionByRange(shards, *columns) if shards \
-        else rows.repartitionByRange(*columns)
+    # Ranges are cut by id alone: their bounds come from a sample that the driver sees.
+    ordered = rows.repartitionByRange(shards, "doc_id") if shards else rows.repartitionByRange("doc_id")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, start, end = Encoder(tokenizer), 0, np.array([end_id], "<u4").tobytes()
@@ -70,11 +70,11 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     """Stored documents: doc_id, start (ids of all documents before it), n_tokens, ids."""
     stored = spark.read.schema(STORED).orc(path)
     sizes = stored.groupBy("shard").agg(F.sum("n_tokens").alias("size"))
-    # One row per file; the sum runs over files, not documents.
+    # One row of 12 bytes per file of many megabytes: small beside any data set, so it is broadcast.
     before = sizes.select("shard", F.expr(
         "sum(size) over (order by shard rows between unbounded preceding and current row) - size")
         .alias("before"))
-    return stored.join(before, "shard").select(
+    return stored.join(F.broadcast(before), "shard").select(
         "doc_id", (F.col("before") + F.col("shard_start")).alias("start"), "n_tokens", "ids")
 
 
