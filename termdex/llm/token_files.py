@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from termdex.llm.tokenizing import Encoder, slices
 
-STRIPE_BYTES = 64 << 20
+STRIPE_BYTES = 32 << 20
 ROWS_PER_INDEX_ENTRY = 1_000
 STORED = "doc_id long, shard int, shard_start long, n_tokens long, ids array<int>"
 

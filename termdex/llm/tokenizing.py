@@ -13,7 +13,7 @@ from array import array
 from collections.abc import Iterator
 
 # Pieces remembered per task before the memory is emptied.
-REMEMBERED = 800_000
+REMEMBERED = 600_000
 # Runs of these are tokens of their own; an apostrophe can belong to a word.
 PUNCTUATION = "".join(c for c in string.punctuation if c != "'")
 # Words that show how a tokenizer treats case and letters beyond ASCII.
