@@ -93,7 +93,8 @@ def mix(docs: DataFrame, weights: DataFrame, total: float | None = None, share:
         .groupBy("_source").agg(F.min(F.struct(
             "_slice", ((F.col("_part") - F.col("_upto") + F.col("size")) / F.col("size"))
             .alias("share"))).alias("_last")).withColumnRenamed("_source", "_s")
-    plan = plan.join(last, plan._source.eqNullSafe(last._s), "left").drop("_s")
+    # Written, so that its size is known: a small plan is broadcast and no text is shuffled.
+    plan = materialize(plan.join(last, plan._source.eqNullSafe(last._s), "left").drop("_s"), "plan")
     taken = docs.join(plan, docs.source.eqNullSafe(plan._source), "left")
     before = F.coalesce(F.col("_slice") < F.col("_last._slice"), F.lit(False))
     at = F.coalesce(F.col("_slice") == F.col("_last._slice"), F.lit(False))
