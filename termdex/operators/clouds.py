@@ -4,14 +4,15 @@ A name's cloud is drawn from its top-k words (k = 200 by default), so every
 group handed to pandas is bounded no matter how large the corpus or how large
 the 'global' vocabulary grows.  Placement follows the usual tag-cloud recipe:
 words in decreasing weight, font size proportional to weight and never
-increasing, each word put at the free spot nearest the centre, shrinking it
-when no spot is left.  A monospace font makes box sizes follow from word length
+increasing, each word put at the free spot nearest the centre.  Every word is
+placed: the fonts of a cloud shrink until all of them fit.  A monospace font makes box sizes follow from word length
 alone.  Tie-breaking jitter is seeded from a stable hash of the name, so a
 cloud does not depend on partitioning or on the run.
 """
 
 from __future__ import annotations
 
+import unicodedata
 import zlib
 
 import numpy as np
@@ -33,6 +34,8 @@ LINE_HEIGHT = 1.15
 ROTATE_EVERY = 10
 # Placement grid cell, in pixels; boxes are whole cells, so boxes never overlap.
 CELL = 5
+# Share of the canvas that boxes fill at the first font scale tried.
+FILLED = 0.45
 
 
 def _free_spots(s: np.ndarray, ch: int, cw: int) -> np.ndarray:
@@ -46,17 +49,48 @@ def _free_spots(s: np.ndarray, ch: int, cw: int) -> np.ndarray:
     return (s[ch:, cw:] - s[:-ch, cw:] - s[ch:, :-cw] + s[:-ch, :-cw]) == 0
 
 
+def box(word: str, size: int, rotated: bool) -> tuple[int, int]:
+    """Height and width, in grid cells, of a word's box.
+
+    East Asian wide characters are as wide as the font is high.  A word longer
+    than the canvas is squeezed into it when drawn.
+    """
+    glyphs = sum(1.0 if unicodedata.east_asian_width(c) in "WF" else GLYPH_WIDTH for c in word)
+    length, line = glyphs * size, LINE_HEIGHT * size
+    w, h = (line, min(length, HEIGHT)) if rotated else (min(length, WIDTH), line)
+    return max(1, int(np.ceil(h / CELL))), max(1, int(np.ceil(w / CELL)))
+
+
 def place_words(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Lay out one name's words; input columns name, word, weight, rank.
+    """Lay out all of one name's words; input columns name, word, weight, rank.
 
-    Free positions for a box are found for the whole canvas at once from an
-    integral image of the occupied cells; the free position whose box centre
-    is nearest the canvas centre (with a small seeded jitter) is taken.  A
-    word that does not fit even at the smallest size is left out, and so is
-    every later word at least as long, which cannot fit either.
+    Fonts start at a scale at which the boxes fill less than half the canvas.
+    Should a word find no room, everything is placed again at a smaller scale.
     """
     pdf = pdf.sort_values(["rank"], kind="mergesort")
     name = pdf["name"].iloc[0]
+    words = []
+    for word, weight, rank in zip(pdf["word"], pdf["weight"], pdf["rank"]):
+        rotated = bool(rank > 1 and len(word) < 30
+                       and zlib.crc32(f"{name}\x00{word}".encode("utf-8")) % ROTATE_EVERY == 0)
+        words.append((word, float(weight), rotated))
+    area = sum(np.prod(box(w, max(MIN_FONT, round(MAX_FONT * weight)), r)) for w, weight, r in words)
+    scale = min(1.0, float(np.sqrt(FILLED * (HEIGHT // CELL) * (WIDTH // CELL) / area)))
+    while True:
+        placed = _place(name, words, scale)
+        if placed is not None:
+            return pd.DataFrame(placed, columns=LAYOUT.fieldNames())
+        scale *= 0.8
+
+
+def _place(name: str, words: list[tuple[str, float, bool]], scale: float) -> list[tuple] | None:
+    """Rows of the layout at one font scale, or None if a word finds no room.
+
+    Free positions for a box are found for the whole canvas at once from an
+    integral image of the occupied cells; the free position whose box centre
+    is nearest the canvas centre (with a small seeded jitter) is taken.  Fonts
+    go below MIN_FONT only at scales so small that nothing else helps.
+    """
     rng = np.random.default_rng(zlib.crc32(name.encode("utf-8")))
     rows_n, cols_n = HEIGHT // CELL, WIDTH // CELL
     s = np.zeros((rows_n + 1, cols_n + 1), dtype=np.int32)
@@ -65,41 +99,29 @@ def place_words(pdf: pd.DataFrame) -> pd.DataFrame:
     # Cost of a cell as a box centre: distance to the canvas centre, wider than high.
     cost = (2.0 * (rr + 0.5 - rows_n / 2.0)) ** 2 + (cc + 0.5 - cols_n / 2.0) ** 2 \
         + rng.random((rows_n, cols_n)) * 2.0
+    least = max(1, min(MIN_FONT, round(MAX_FONT * scale)))
     font_cap = MAX_FONT
-    too_long = {False: None, True: None}
     out = []
-    for word, weight, rank in zip(pdf["word"], pdf["weight"], pdf["rank"]):
-        rotated = bool(rank > 1 and zlib.crc32(f"{name}\x00{word}".encode("utf-8")) % ROTATE_EVERY == 0)
-        limit = too_long[rotated]
-        if limit is not None and len(word) >= limit:
-            continue
-        size = int(min(font_cap, max(MIN_FONT, round(MAX_FONT * float(weight)))))
-        spot = None
-        while size >= MIN_FONT:
-            w = int(np.ceil(GLYPH_WIDTH * size * len(word)))
-            h = int(np.ceil(LINE_HEIGHT * size))
-            if rotated:
-                w, h = h, w
-            ch, cw = -(-h // CELL), -(-w // CELL)
+    for word, weight, rotated in words:
+        size = min(font_cap, max(least, round(MAX_FONT * weight * scale)))
+        while True:
+            ch, cw = box(word, size, rotated)
             free = _free_spots(s, ch, cw)
             if free.size and free.any():
-                fr, fc = free.shape
-                centre = cost[ch // 2:ch // 2 + fr, cw // 2:cw // 2 + fc]
-                r0, c0 = np.unravel_index(int(np.argmin(np.where(free, centre, np.inf))), free.shape)
-                spot = (int(c0), int(r0), cw, ch)
                 break
-            size = min(size - 1, int(size * 0.8))
-        if spot is None:
-            too_long[rotated] = len(word) if limit is None else min(limit, len(word))
-            continue
-        c0, r0, cw, ch = spot
+            if size == least:
+                return None
+            size = max(least, min(size - 1, int(size * 0.8)))
+        fr, fc = free.shape
+        centre = cost[ch // 2:ch // 2 + fr, cw // 2:cw // 2 + fc]
+        r0, c0 = map(int, np.unravel_index(int(np.argmin(np.where(free, centre, np.inf))), free.shape))
         # The new box adds its overlap with every prefix rectangle to the integral image.
         s += np.multiply.outer(np.minimum(np.maximum(steps_r - r0, 0), ch),
                                np.minimum(np.maximum(steps_c - c0, 0), cw)).astype(np.int32)
         font_cap = size
-        shade = int(round(200 - 170 * float(weight)))
+        shade = int(round(200 - 170 * weight))
         out.append((name, word, c0 * CELL, r0 * CELL, cw * CELL, ch * CELL, size, rotated, shade))
-    return pd.DataFrame(out, columns=LAYOUT.fieldNames())
+    return out
 
 
 def cloud_layout(weights: DataFrame, partitions: int | None = None) -> DataFrame:
@@ -126,6 +148,16 @@ def _xml_escape(c):
     return c
 
 
+HEAD = (f'<svg xmlns="http://www.w3.org/2000/svg" width="{WIDTH}" height="{HEIGHT}" '
+        f'viewBox="0 0 {WIDTH} {HEIGHT}" font-family="monospace">')
+
+
+def with_empty_clouds(clouds: DataFrame, names: DataFrame) -> DataFrame:
+    """Add an empty canvas for every one of ``names`` (name) that has no cloud."""
+    missing = names.select("name").distinct().join(clouds.select("name"), "name", "left_anti")
+    return clouds.unionByName(missing.select("name", F.lit(HEAD + "</svg>").alias("svg")))
+
+
 def cloud_render(layout: DataFrame) -> DataFrame:
     """(name, svg): one grey-on-transparent SVG of WIDTH x HEIGHT per name.
 
@@ -139,16 +171,17 @@ def cloud_render(layout: DataFrame) -> DataFrame:
     transform = F.when(F.col("rotated"),
                        F.format_string(' transform="rotate(-90 %d %d)"', baseline_x, baseline_y)
                        ).otherwise(F.lit(""))
+    squeezed = F.when(F.greatest("width", "height") >= F.when(F.col("rotated"), HEIGHT).otherwise(WIDTH),
+                      F.format_string(' textLength="%d" lengthAdjust="spacingAndGlyphs"',
+                                      F.greatest("width", "height"))).otherwise(F.lit(""))
     element = F.format_string(
-        '<text x="%d" y="%d" font-size="%d" fill="rgb(%d,%d,%d)"%s>%s</text>',
+        '<text x="%d" y="%d" font-size="%d" fill="rgb(%d,%d,%d)"%s%s>%s</text>',
         baseline_x, baseline_y, F.col("font_size"), F.col("shade"), F.col("shade"), F.col("shade"),
-        transform, _xml_escape(F.col("word")))
-    head = (f'<svg xmlns="http://www.w3.org/2000/svg" width="{WIDTH}" height="{HEIGHT}" '
-            f'viewBox="0 0 {WIDTH} {HEIGHT}" font-family="monospace">')
+        squeezed, transform, _xml_escape(F.col("word")))
     per_name = layout.select("name", F.struct(
         (-F.col("font_size")).alias("o1"), F.col("word").alias("o2"), element.alias("e")).alias("t"))
     return per_name.groupBy("name").agg(
-        F.concat(F.lit(head),
+        F.concat(F.lit(HEAD),
                  F.array_join(F.transform(F.sort_array(F.collect_list("t")), lambda s: s["e"]), ""),
                  F.lit("</svg>")).alias("svg"))
 

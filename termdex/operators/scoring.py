@@ -99,7 +99,12 @@ def distinct_documents(tf: DataFrame, label: str = GLOBAL) -> DataFrame:
     return names.unionByName(corpus)
 
 
-def word_top_documents(doc_scores: DataFrame, k: int = 10) -> DataFrame:
-    """(word, rank, name, tfidf): the k documents each word characterises best."""
-    return rank_within(doc_scores, "word", [F.desc("tfidf"), F.asc("name")], k).select(
-        "word", "rank", "name", "tfidf")
+def word_top_documents(tf: DataFrame, df: DataFrame, k: int = 10) -> DataFrame:
+    """(word, rank, name, tfidf): the k documents each word characterises best.
+
+    A word's ``df`` is the same for all its documents, so its counts rank them.
+    Each task keeps k rows a word before any are shuffled.
+    """
+    best = rank_within(tf, "word", [F.desc("counts"), F.asc("name")], k)
+    return best.join(df, "word").select(
+        "word", "rank", "name", (F.col("counts") / F.col("df")).cast("double").alias("tfidf"))

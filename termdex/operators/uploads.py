@@ -102,9 +102,9 @@ def document_lines(lines: DataFrame, accepted: DataFrame) -> DataFrame:
     and otherwise shuffles both sides, splitting the partition of a huge file.
     """
     ids = accepted.select(F.col("request_id").alias("upload_id"), "name")
-    return (distinct_lines(lines).where(F.col("line").isNotNull())
-            .join(ids, "upload_id", "inner")
-            .select("name", "upload_id", "line_no", "line"))
+    wanted = lines.where(F.col("line").isNotNull()).join(ids, "upload_id", "inner")
+    return (wanted.select("name", "upload_id", "line_no", "line")
+            .repartition("upload_id", "line_no").distinct())
 
 
 def upload_words(doc_lines: DataFrame) -> DataFrame:
@@ -120,7 +120,8 @@ def upload_term_frequency(doc_lines: DataFrame) -> DataFrame:
 def orphan_lines(lines: DataFrame, requests: DataFrame) -> DataFrame:
     """(upload_id, lines, null_lines) for upload ids that no logged upload request carries."""
     ids = uploads(requests).select(F.col("request_id").alias("upload_id"))
-    orphans = distinct_lines(lines).join(ids, "upload_id", "left_anti")
+    marks = lines.select("upload_id", "line_no", F.col("line").isNull().alias("no_text"))
+    orphans = marks.join(ids, "upload_id", "left_anti").groupBy("upload_id", "line_no").agg(
+        F.min("no_text").alias("no_text"))
     return orphans.groupBy("upload_id").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count(F.when(F.col("line").isNull(), 1)).alias("null_lines"))
+        F.count(F.lit(1)).alias("lines"), F.count_if("no_text").alias("null_lines"))

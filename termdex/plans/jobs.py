@@ -13,12 +13,13 @@ import uuid
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termdex.operators.clouds import cloud_layout, cloud_render
+from termdex.operators.clouds import cloud_layout, cloud_render, with_empty_clouds
 from termdex.operators.frequencies import df_merge, document_frequency
 from termdex.operators.scoring import (TOP_K, cloud_weights, counts_weighted_terms, score_documents,
                                       tfidf_batch, top_terms)
 from termdex.plans.index import CorpusIndex
 from termdex.schemas import GLOBAL
+from termdex.session import materialize
 
 
 def draw_clouds(scores: DataFrame, k: int = TOP_K) -> DataFrame:
@@ -32,13 +33,14 @@ def draw_count_clouds(tf_all: DataFrame, k: int = TOP_K) -> DataFrame:
 
 
 def ingest(index: CorpusIndex, new_tf: DataFrame, batch: str | None = None,
-           draw: bool = True) -> DataFrame:
+           draw: bool = True, names: DataFrame | None = None) -> DataFrame:
     """Add new documents' counts to the index and score them.
 
     The counts are appended as one batch, the stored frequencies are replaced
     by the stored ones plus the new documents' presence (one merge for the
     whole batch), and the new documents are scored against the merged
-    frequencies.  Earlier documents keep their scores and clouds.
+    frequencies.  Earlier documents keep their scores and clouds.  ``names`` are
+    the new documents; those without words get an empty cloud.
     """
     batch = batch or uuid.uuid4().hex[:12]
     index.append_tf(new_tf, batch)
@@ -46,7 +48,10 @@ def ingest(index: CorpusIndex, new_tf: DataFrame, batch: str | None = None,
     index.replace("df", df_merge(index.df(), added), reads_itself=True)
     scores = score_documents(added, index.df())
     if draw:
-        index.put_clouds(draw_clouds(scores))
+        drawn = draw_clouds(scores)
+        if names is not None:
+            drawn = with_empty_clouds(materialize(drawn, "clouds"), names)
+        index.put_clouds(drawn)
     return scores
 
 

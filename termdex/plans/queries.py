@@ -172,7 +172,7 @@ def orphan_pictures(spark: SparkSession, root: str) -> DataFrame:
 
 def stored_word_top_documents(spark: SparkSession, root: str) -> DataFrame:
     tf = stored_counts(spark, root)
-    return scoring.word_top_documents(scoring.score_documents(tf, document_frequency(tf)))
+    return scoring.word_top_documents(tf, document_frequency(tf))
 
 
 def stored_cloud_layout(spark: SparkSession, root: str) -> DataFrame:
@@ -251,7 +251,7 @@ def ingest_uploads(spark: SparkSession, root: str, draw: bool = True) -> DataFra
     index.report("uploads", report)
     acc = index.read_report("uploads").where(F.col("status") == "accepted").select("request_id", "name")
     new = uploads.upload_term_frequency(uploads.document_lines(tables.upload_lines(spark, root), acc))
-    return jobs.ingest(index, new, batch="uploads", draw=draw)
+    return jobs.ingest(index, new, batch="uploads", draw=draw, names=acc)
 
 
 def rebuild_index(spark: SparkSession, root: str, draw: bool = True) -> DataFrame:
@@ -369,8 +369,9 @@ def replay_log(spark: SparkSession, root: str) -> DataFrame:
 
 # -- streams ------------------------------------------------------------------------------
 def _stream(spark: SparkSession, root: str, outputs: set, draw: bool = True) -> UploadStreamJob:
-    reqs = table_stream(spark, root, schemas.REQUESTS, glob="requests.parquet")
-    lines = table_stream(spark, root, schemas.UPLOAD_LINES, glob="upload_lines.parquet")
+    # A pattern that only the table matches: streams take it whether it is a file or a folder.
+    reqs = table_stream(spark, f"{root.rstrip('/')}/requests.parque[t]", schemas.REQUESTS)
+    lines = table_stream(spark, f"{root.rstrip('/')}/upload_lines.parque[t]", schemas.UPLOAD_LINES)
     return run_upload_stream(spark, reqs, lines, stored_counts(spark, root),
                              tables.df_snapshot(spark, root), outputs=outputs, draw=draw)
 

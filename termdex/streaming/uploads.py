@@ -306,6 +306,7 @@ def run_upload_stream(spark: SparkSession, requests: DataFrame, lines: DataFrame
         base = stored_df.select(F.col("word").cast("string").alias("word"),
                                 F.col("df").cast("long").alias("df"))
         base.write.mode("overwrite").parquet(base_path)
+        index.replace("df", spark.read.schema(schemas.DF).parquet(base_path))
     base_df = spark.read.schema(schemas.DF).parquet(base_path)
     job = UploadStreamJob(spark, index, base_df, state or f"{index.root}/_stream_state",
                           draw=draw, outputs=outputs or {"tf", "df", "arrival", "clouds"})

@@ -5,7 +5,7 @@ import xml.etree.ElementTree as ET
 import pandas as pd
 from pyspark.sql import functions as F
 
-from termdex.operators.clouds import HEIGHT, WIDTH, cloud_layout, cloud_render, place_words
+from termdex.operators.clouds import HEIGHT, WIDTH, cloud_layout, cloud_render, place_words, with_empty_clouds
 from termdex.operators.scoring import cloud_weights, tfidf_batch, top_terms
 
 
@@ -16,7 +16,7 @@ def _weights(n=200, name="doc"):
 
 def test_boxes_stay_on_canvas_and_do_not_overlap():
     out = place_words(_weights())
-    assert len(out) > 20
+    assert len(out) == 200
     for r in out.itertuples():
         assert 0 <= r.x and r.x + r.width <= WIDTH and 0 <= r.y and r.y + r.height <= HEIGHT
     boxes = list(out[["x", "y", "width", "height"]].itertuples(index=False))
@@ -58,3 +58,21 @@ def test_weights_are_relative_to_the_best_word(spark):
     firsts = w.where("rank = 1").select(F.min("weight"), F.max("weight")).first()
     assert firsts[0] == 1.0 and firsts[1] == 1.0
     assert w.where("weight <= 0 OR weight > 1").count() == 0
+
+
+def test_every_word_is_placed():
+    # Made-up words: equal weights, one of 300 letters, and Chinese text.
+    for words in ([f"word{i:04d}" for i in range(200)], ["x" * 300, "short"], ["x" * 40_000],
+                  [chr(0x4E00 + i) * 8 for i in range(200)],
+                  [f"{i:03d}" + "long" * 12 for i in range(200)]):
+        rows = pd.DataFrame({"name": "n", "word": words, "weight": 1.0, "rank": range(1, len(words) + 1)})
+        out = place_words(rows)
+        assert sorted(out["word"]) == sorted(words)
+        assert (out.x + out.width <= WIDTH).all() and (out.y + out.height <= HEIGHT).all()
+
+
+def test_documents_without_words_get_an_empty_cloud(spark):
+    clouds = spark.createDataFrame([("a", "<svg/>")], "name string, svg string")
+    names = spark.createDataFrame([("a",), ("b",)], "name string")
+    got = {r.name: r.svg for r in with_empty_clouds(clouds, names).collect()}
+    assert got["a"] == "<svg/>" and len(ET.fromstring(got["b"])) == 0
