@@ -94,7 +94,7 @@ def _place(name: str, words: list[tuple[str, float, bool]], scale: float) -> lis
     rng = np.random.default_rng(zlib.crc32(name.encode("utf-8")))
     rows_n, cols_n = HEIGHT // CELL, WIDTH // CELL
     s = np.zeros((rows_n + 1, cols_n + 1), dtype=np.int32)
-    steps_r, steps_c = np.arange(rows_n + 1), np.arange(cols_n + 1)
+    steps_r, steps_c = np.arange(rows_n + 1, dtype=np.int32), np.arange(cols_n + 1, dtype=np.int32)
     rr, cc = np.mgrid[0:rows_n, 0:cols_n].astype(np.float64)
     # Cost of a cell as a box centre: distance to the canvas centre, wider than high.
     cost = (2.0 * (rr + 0.5 - rows_n / 2.0)) ** 2 + (cc + 0.5 - cols_n / 2.0) ** 2 \
@@ -115,9 +115,9 @@ def _place(name: str, words: list[tuple[str, float, bool]], scale: float) -> lis
         fr, fc = free.shape
         centre = cost[ch // 2:ch // 2 + fr, cw // 2:cw // 2 + fc]
         r0, c0 = map(int, np.unravel_index(int(np.argmin(np.where(free, centre, np.inf))), free.shape))
-        # The new box adds its overlap with every prefix rectangle to the integral image.
-        s += np.multiply.outer(np.minimum(np.maximum(steps_r - r0, 0), ch),
-                               np.minimum(np.maximum(steps_c - c0, 0), cw)).astype(np.int32)
+        # The new box adds its overlap with every prefix rectangle that reaches it to the integral image.
+        s[r0:, c0:] += np.multiply.outer(np.minimum(steps_r[:rows_n + 1 - r0], ch),
+                                         np.minimum(steps_c[:cols_n + 1 - c0], cw))
         font_cap = size
         shade = int(round(200 - 170 * weight))
         out.append((name, word, c0 * CELL, r0 * CELL, cw * CELL, ch * CELL, size, rotated, shade))
