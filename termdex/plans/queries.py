@@ -367,6 +367,21 @@ def replay_log(spark: SparkSession, root: str) -> DataFrame:
                               stored_counts(spark, root))
 
 
+def delete_clouds(spark: SparkSession, root: str) -> DataFrame:
+    """Remove the pictures of documents named by delete requests; returns the removed rows.
+
+    A picture goes if its file name is exactly the name of a held document and '.png'.
+    """
+    files = tables.cloud_files(spark, root)
+    held = stored_counts(spark, root).select("name").union(
+        duplicates(spark, root).where(F.col("status") == "accepted").select("name"))
+    gone = uploads.deleted_names(tables.requests(spark, root)).join(held, "name", "left_semi").select(
+        F.concat("name", F.lit(".png")).alias("file_name"))
+    removed = materialize(files.join(gone, "file_name", "left_semi"), "clouds-removed")
+    materialize(files.join(removed, "file_name", "left_anti"), "cloud-files")
+    return removed.select("file_name", "size_bytes", "modified_at")
+
+
 # -- streams ------------------------------------------------------------------------------
 def _stream(spark: SparkSession, root: str, outputs: set, draw: bool = True) -> UploadStreamJob:
     # A pattern that only the table matches: streams take it whether it is a file or a folder.
