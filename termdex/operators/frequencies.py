@@ -88,8 +88,3 @@ def df_merge(stored_df: DataFrame, new_tf: DataFrame) -> DataFrame:
     return (stored_df.select("word", "df")
             .unionByName(document_presence(new_tf))
             .groupBy("word").agg(F.sum("df").alias("df")))
-
-
-def df_delete(stored_tf: DataFrame, names: DataFrame) -> DataFrame:
-    """Stored counts without the documents in ``names`` (column ``name``), by exact name."""
-    return stored_tf.join(names.select("name").distinct(), "name", "left_anti")

@@ -71,14 +71,13 @@ def common_words(tf: DataFrame, share: float = 0.5) -> DataFrame:
             .select("word", "df", (F.col("df") / F.lit(float(n_docs))).alias("doc_share")))
 
 
-def document_stats(accepted: DataFrame, doc_lines: DataFrame, words: DataFrame,
-                   tf: DataFrame) -> DataFrame:
+def document_stats(accepted: DataFrame, doc_lines: DataFrame, tf: DataFrame) -> DataFrame:
     """(name, lines, tokens, distinct_words) of every accepted upload, zeros included."""
     lines = doc_lines.groupBy("name").agg(F.count(F.lit(1)).alias("lines"))
-    toks = words.groupBy("name").agg(F.count(F.lit(1)).alias("tokens"))
-    dist = tf.groupBy("name").agg(F.count(F.lit(1)).alias("distinct_words"))
+    words = tf.groupBy("name").agg(F.sum("counts").alias("tokens"),
+                                   F.count(F.lit(1)).alias("distinct_words"))
     out = accepted.select("name")
-    for part in (lines, toks, dist):
+    for part in (lines, words):
         out = out.join(part, "name", "left")
     return out.select("name", *[F.coalesce(c, F.lit(0)).cast("long").alias(c)
                                 for c in ("lines", "tokens", "distinct_words")])

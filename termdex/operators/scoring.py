@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from termdex.operators.frequencies import word_stats
+from termdex.operators.frequencies import document_frequency, word_stats
 from termdex.session import materialize
 from termdex.schemas import GLOBAL
 
@@ -49,7 +49,11 @@ def tfidf_batch(tf: DataFrame, label: str = GLOBAL, distinct_names: bool = True)
     by word; adaptive execution broadcasts the frequencies when they turn out
     small and splits skewed word partitions otherwise.
     """
-    stats = materialize(word_stats(tf, distinct_names), "word-stats")
+    return scores_with_global(tf, materialize(word_stats(tf, distinct_names), "word-stats"), label)
+
+
+def scores_with_global(tf: DataFrame, stats: DataFrame, label: str = GLOBAL) -> DataFrame:
+    """Scores of ``tf`` and of the pseudo-document, from each word's ``df`` and total ``counts``."""
     docs = score_documents(tf, stats)
     corpus = stats.select(F.lit(label).alias("name"), "word", ratio().alias("tfidf"))
     return docs.unionByName(corpus)
@@ -87,9 +91,27 @@ def counts_weighted_terms(tf_all: DataFrame, k: int = TOP_K) -> DataFrame:
                       (F.col("counts").cast("double") / best).alias("weight"), "rank")
 
 
-def document_scores(scores: DataFrame, name: str) -> DataFrame:
-    """(word, tfidf) of one name, compared exactly; the name is a bound value, never SQL text."""
-    return scores.where(F.col("name") == F.lit(name)).select("word", "tfidf")
+def document_scores(tf: DataFrame, name: str, label: str = GLOBAL) -> DataFrame:
+    """(word, tfidf) of one name, compared exactly; the name is a bound value, never SQL text.
+
+    Only the document's own words are counted over the corpus.
+    """
+    if name == label:
+        return tfidf_global(tf).select("word", "tfidf")
+    mine = tf.where(F.col("name") == F.lit(name))
+    df = document_frequency(tf.join(mine.select("word").distinct(), "word", "left_semi"))
+    return score_documents(mine, df).select("word", "tfidf")
+
+
+def group_scores(tf: DataFrame, groups: DataFrame, df: DataFrame) -> DataFrame:
+    """(name, word, tfidf) of groups of documents, each scored like one document.
+
+    ``groups`` has (name, group).  A group's counts are the totals of its
+    documents; groups never add to ``df``.
+    """
+    totals = tf.join(groups, "name").groupBy(F.col("group").alias("name"), "word").agg(
+        F.sum("counts").alias("counts"))
+    return score_documents(totals, df)
 
 
 def distinct_documents(tf: DataFrame, label: str = GLOBAL) -> DataFrame:

@@ -94,6 +94,21 @@ def accepted_uploads(requests: DataFrame, stored_tf: DataFrame, label: str = GLO
             .where(F.col("status") == "accepted").select("request_id", "name"))
 
 
+def latest_uploads(requests: DataFrame, label: str = GLOBAL) -> DataFrame:
+    """(request_id, name, versions): each name's last admitted upload, and how many it had."""
+    named = with_document_name(upload_admission(requests).where("admitted"))
+    return named.where((F.col("name") != "") & (F.col("name") != label)).groupBy("name").agg(
+        F.max("request_id").alias("request_id"), F.count(F.lit(1)).alias("versions")).select(
+        "request_id", "name", "versions")
+
+
+def upload_months(requests: DataFrame) -> DataFrame:
+    """(request_id, month) of the uploads with a time; a month is written like 2026-03, in UTC."""
+    at = F.to_utc_timestamp("at", F.current_timezone())
+    return uploads(requests).where("at is not null").select(
+        "request_id", F.date_format(at, "yyyy-MM").alias("month"))
+
+
 def document_lines(lines: DataFrame, accepted: DataFrame) -> DataFrame:
     """(name, upload_id, line_no, line): distinct non-null lines of the given uploads.
 

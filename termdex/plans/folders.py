@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termdex.operators.frequencies import term_frequency
@@ -10,8 +10,9 @@ from termdex.operators.tokens import text_words
 from termdex.plans import jobs
 from termdex.plans.index import CorpusIndex
 from termdex.schemas import GLOBAL
-from termdex.functions.names import stem_first_dot, stem_last_dot
-from termdex.sources.files import TEXT_GLOB, list_files, read_text_files
+from termdex.functions.names import has_text_extension, stem_first_dot, stem_last_dot
+from termdex.session import materialize
+from termdex.sources.files import TEXT_GLOB, list_files, read_text_files, root_path
 
 
 def read_upload_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -27,37 +28,40 @@ def list_corpus_files(spark: SparkSession, folder: str) -> DataFrame:
 def folder_documents(spark: SparkSession, folder: str, stored_names: DataFrame,
                      label: str = GLOBAL, max_bytes: int | None = None,
                      last_dot: bool = False) -> tuple[DataFrame, DataFrame]:
-    """Admitted text files as new documents, and the status of every admitted file.
+    """Admitted text files as new documents, and the status of every file.
 
-    Files are admitted by their last extension ('txt' in any case).  A file is
-    rejected when its name is empty or reserved ('reserved'), already stored
-    ('stored'), or taken by a file whose path sorts first ('repeat').
-    ``max_bytes`` optionally leaves out larger files; ``last_dot`` names a
-    file up to its last '.' instead of its first.
+    A file is rejected when its last extension isn't 'txt' in any case
+    ('extension'), when it begins with '_' or '.', which Spark doesn't read
+    ('hidden'), when it is larger than ``max_bytes`` ('size'), or when its name is
+    empty or reserved ('reserved'), already stored ('stored'), or taken by a file
+    whose path sorts first ('repeat').  An empty file is a document without words.
+    ``last_dot`` names a file up to its last '.' instead of its first.
     Returns (lines of accepted files: name, line) and (path, file_name, name, status).
     """
-    lines = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", TEXT_GLOB)
-             .text(folder)
-             .select(F.col("_metadata.file_path").alias("path"),
-                     F.col("_metadata.file_size").alias("size"), F.col("value").alias("line")))
-    if max_bytes is not None:
-        lines = lines.where(F.col("size") <= max_bytes)
-    named = lines.withColumn("file_name", F.url_decode(F.replace(
-        F.substring_index("path", "/", -1), F.lit("+"), F.lit("%2B"))))
-    named = named.withColumn("name", stem_last_dot("file_name") if last_dot
-                             else stem_first_dot("file_name"))
-    files = named.select("path", "file_name", "name").distinct()
+    stem = stem_last_dot("file_name") if last_dot else stem_first_dot("file_name")
     stored = stored_names.select("name").distinct().withColumn("is_stored", F.lit(True))
-    flagged = files.join(stored, "name", "left").withColumn(
-        "reserved", (F.col("name") == "") | (F.col("name") == label))
-    first = (flagged.where(~F.col("reserved") & F.col("is_stored").isNull())
-             .groupBy("name").agg(F.min("path").alias("first_path")))
-    status = (flagged.join(first, "name", "left").select(
-        "path", "file_name", "name",
-        F.when(F.col("reserved"), "reserved").when(F.col("is_stored").isNotNull(), "stored")
-         .when(F.col("path") > F.col("first_path"), "repeat").otherwise("accepted").alias("status")))
-    accepted = status.where(F.col("status") == "accepted").select("path")
-    return named.join(accepted, "path", "left_semi").select("name", "line"), status
+    too_large = F.lit(False) if max_bytes is None else F.col("size_bytes") > max_bytes
+    files = list_files(spark, folder).withColumn("name", stem).join(stored, "name", "left").withColumn(
+        "problem", F.when(~has_text_extension("file_name"), "extension")
+        .when(F.col("file_name").rlike("^[_.]"), "hidden").when(too_large, "size")
+        .when((F.col("name") == "") | (F.col("name") == label), "reserved")
+        .when(F.col("is_stored"), "stored"))
+    first = files.where("problem is null").groupBy("name").agg(F.min("path").alias("first_path"))
+    repeat = F.when(F.col("path") > F.col("first_path"), "repeat").otherwise("accepted")
+    status = materialize(files.join(first, "name", "left").select(
+        "path", "file_name", "name", F.coalesce("problem", repeat).alias("status")), "folder-files")
+
+    # Spark gives a file's place as an encoded URI, so files are matched by their path below the folder.
+    top = root_path(folder) + "/"
+
+    def below(path: Column) -> Column:
+        return F.substring(path, F.locate(top, path) + len(top), F.length(path))
+
+    uri = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    lines = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", TEXT_GLOB)
+             .text(folder).select(below(uri).alias("place"), F.col("value").alias("line")))
+    accepted = status.where(F.col("status") == "accepted").select(below(F.col("path")).alias("place"), "name")
+    return lines.join(accepted, "place").select("name", "line"), status
 
 
 def ingest_folder(spark: SparkSession, folder: str, index: CorpusIndex,
@@ -66,4 +70,5 @@ def ingest_folder(spark: SparkSession, folder: str, index: CorpusIndex,
     lines, status = folder_documents(spark, folder, index.tf())
     index.report("folder_uploads", status)
     new = term_frequency(text_words(lines, text_col="line"))
-    return jobs.ingest(index, new, batch="folder", draw=draw)
+    return jobs.ingest(index, new, batch="folder", draw=draw,
+                       names=status.where(F.col("status") == "accepted").select("name"))

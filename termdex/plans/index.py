@@ -48,18 +48,6 @@ def remove_own(spark: SparkSession, path: str) -> None:
         fs.delete(hpath, True)
 
 
-def list_files(spark: SparkSession, root: str) -> list[str]:
-    """Paths of the regular files under ``root``, recursively (used for small folders)."""
-    fs, hpath = _fs_path(spark, root)
-    if not fs.exists(hpath):
-        return []
-    it = fs.listFiles(hpath, True)
-    out = []
-    while it.hasNext():
-        out.append(it.next().getPath().toString())
-    return out
-
-
 class CorpusIndex:
     """Handle on an index root; every method is a Spark job or a lazy DataFrame."""
 
@@ -214,14 +202,6 @@ class CorpusIndex:
             remove_own(self.spark, rest_path)
         remove_own(self.spark, path)
 
-    def replace_tf(self, tf: DataFrame) -> None:
-        """Replace all stored counts (staged, since the new rows usually derive from the old)."""
-        staged, path = self._stage(tf.select("name", "word", "counts",
-                                             F.lit("compacted").alias("batch")), "tf")
-        (staged.write.mode("overwrite").option("partitionOverwriteMode", "static")
-         .partitionBy("batch").parquet(self.path("tf")))
-        remove_own(self.spark, path)
-
     def replace(self, table: str, rows: DataFrame, reads_itself: bool = False) -> None:
         """Replace the rows of ``df`` or ``tfidf``; staged when ``rows`` reads the same table."""
         cols = TABLES[table].fieldNames()

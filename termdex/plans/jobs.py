@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termdex.operators.clouds import cloud_layout, cloud_render, with_empty_clouds
-from termdex.operators.frequencies import df_merge, document_frequency
-from termdex.operators.scoring import (TOP_K, cloud_weights, counts_weighted_terms, score_documents,
-                                      tfidf_batch, top_terms)
+from termdex.operators.frequencies import df_merge, document_frequency, word_stats
+from termdex.operators.scoring import (TOP_K, cloud_weights, score_documents, scores_with_global,
+                                       top_terms)
 from termdex.plans.index import CorpusIndex
 from termdex.schemas import GLOBAL
 from termdex.session import materialize
@@ -27,11 +27,6 @@ def draw_clouds(scores: DataFrame, k: int = TOP_K) -> DataFrame:
     return cloud_render(cloud_layout(cloud_weights(top_terms(scores, k))))
 
 
-def draw_count_clouds(tf_all: DataFrame, k: int = TOP_K) -> DataFrame:
-    """(name, svg) weighted by raw counts instead of scores (term-frequency clouds)."""
-    return cloud_render(cloud_layout(counts_weighted_terms(tf_all, k)))
-
-
 def ingest(index: CorpusIndex, new_tf: DataFrame, batch: str | None = None,
            draw: bool = True, names: DataFrame | None = None) -> DataFrame:
     """Add new documents' counts to the index and score them.
@@ -55,26 +50,35 @@ def ingest(index: CorpusIndex, new_tf: DataFrame, batch: str | None = None,
     return scores
 
 
-def rebuild(index: CorpusIndex, draw: bool = True, label: str = GLOBAL) -> DataFrame:
+def rebuild(index: CorpusIndex, draw: bool = True, label: str = GLOBAL,
+            names: DataFrame | None = None) -> DataFrame:
     """Recompute frequencies, every score and every cloud from the stored counts.
 
-    The index keeps one row per (name, word), so document frequencies are
-    plain row counts per word: one aggregate, no de-duplication shuffle.
+    The index keeps one row per (name, word), so one aggregate by word gives both
+    the frequencies and the totals of the pseudo-document.  ``names`` are
+    documents that may have no words; those get an empty cloud.
     """
     tf = index.tf()
-    index.replace("df", document_frequency(tf, distinct_names=False))
-    index.replace("tfidf", tfidf_batch(tf, label, distinct_names=False))
+    stats = materialize(word_stats(tf, distinct_names=False), "word-stats")
+    index.replace("df", stats)
+    index.replace("tfidf", scores_with_global(tf, stats, label))
     scores = index.tfidf()
     if draw:
-        index.replace_clouds(draw_clouds(scores))
+        drawn = draw_clouds(scores)
+        index.replace_clouds(drawn if names is None else
+                             with_empty_clouds(materialize(drawn, "clouds"), names))
     return scores
 
 
-def delete(index: CorpusIndex, names: DataFrame) -> DataFrame:
-    """Remove documents by exact name: their counts and clouds; frequencies are refreshed."""
+def delete(index: CorpusIndex, names: DataFrame, refresh: bool = True) -> DataFrame:
+    """Remove documents by exact name: their counts and clouds.
+
+    The frequencies are refreshed too, unless a rebuild follows that does it.
+    """
     index.delete_names(names)
     index.drop_clouds(names)
-    index.replace("df", document_frequency(index.tf(), distinct_names=False))
+    if refresh:
+        index.replace("df", document_frequency(index.tf(), distinct_names=False))
     return index.df()
 
 

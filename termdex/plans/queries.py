@@ -147,7 +147,7 @@ def stored_document_scores(spark: SparkSession, root: str, name: str | None = No
     tf = stored_counts(spark, root)
     if name is None:
         name = busiest_name(tf) or GLOBAL
-    return scoring.document_scores(scoring.tfidf_batch(tf), name)
+    return scoring.document_scores(tf, name)
 
 
 def stored_distinct_documents(spark: SparkSession, root: str) -> DataFrame:
@@ -234,8 +234,7 @@ def late(spark: SparkSession, root: str) -> DataFrame:
 def new_document_stats(spark: SparkSession, root: str) -> DataFrame:
     acc = accepted(spark, root)
     lines = uploads.document_lines(tables.upload_lines(spark, root), acc)
-    words = uploads.upload_words(lines)
-    return quality.document_stats(acc, lines, words, term_frequency(words.select("name", "word")))
+    return quality.document_stats(acc, lines, uploads.upload_term_frequency(lines))
 
 
 # -- index jobs ---------------------------------------------------------------------------
@@ -278,10 +277,37 @@ def delete_documents(spark: SparkSession, root: str) -> DataFrame:
 
 def delete_then_rebuild(spark: SparkSession, root: str, draw: bool = True) -> DataFrame:
     index = _index_with_uploads(spark, root)
-    jobs.delete(index, uploads.deleted_names(tables.requests(spark, root)))
+    jobs.delete(index, uploads.deleted_names(tables.requests(spark, root)), refresh=False)
     return jobs.rebuild(index, draw=draw)
 
 
+def replace_documents(spark: SparkSession, root: str, draw: bool = True) -> DataFrame:
+    """The latest upload of each name replaces whatever was stored under it; all is scored again."""
+    index = _stored_index(spark, root, with_df=False)
+    latest = materialize(uploads.latest_uploads(tables.requests(spark, root)), "latest")
+    stored = index.tf().select("name").distinct()
+    index.report("replaced", materialize(latest.join(stored, "name", "left_semi").union(
+        latest.where("versions > 1").join(stored, "name", "left_anti")), "replaced"))
+    jobs.delete(index, latest, refresh=False)
+    lines = uploads.document_lines(tables.upload_lines(spark, root), latest)
+    index.append_tf(uploads.upload_term_frequency(lines), "uploads")
+    return jobs.rebuild(index, draw=draw, names=latest)
+
+
+def monthly_clouds(spark: SparkSession, root: str, draw: bool = True) -> DataFrame:
+    """The 200 words that set each month's uploads apart from the corpus, with a cloud per month."""
+    acc = materialize(accepted(spark, root), "accepted")
+    new = materialize(uploads.upload_term_frequency(
+        uploads.document_lines(tables.upload_lines(spark, root), acc)), "new-counts")
+    df = document_frequency(stored_counts(spark, root).unionByName(new))
+    months = acc.join(uploads.upload_months(tables.requests(spark, root)), "request_id").select(
+        "name", F.col("month").alias("group"))
+    scores = materialize(scoring.group_scores(new, months, df), "month-scores")
+    if draw:
+        CorpusIndex.create(spark).put_clouds(jobs.draw_clouds(scores))
+    return scoring.top_terms(scores).withColumnRenamed("name", "month")
+
+
 def clear_corpus(spark: SparkSession, root: str) -> DataFrame:
     index = _stored_index(spark, root)
     listed = (tables.cloud_files(spark, root).where(F.col("file_name").endswith(".png"))
@@ -296,9 +322,7 @@ def arrival_scores_backfill(spark: SparkSession, root: str) -> DataFrame:
     lines = uploads.document_lines(tables.upload_lines(spark, root), acc)
     tf = uploads.upload_term_frequency(lines).join(
         acc.select("name", F.col("request_id").alias("seq")), "name")
-    ids = tables.requests(spark, root).where(F.col("kind") == "upload") \
-        .agg(F.min("request_id"), F.max("request_id")).first()
-    return arrival.tfidf_at_arrival(tf, tables.df_snapshot(spark, root), seq_range=tuple(ids))
+    return arrival.tfidf_at_arrival(tf, tables.df_snapshot(spark, root))
 
 
 # -- index checks and summaries -----------------------------------------------------------
@@ -340,8 +364,7 @@ def documents_top_terms(spark: SparkSession, root: str, k: int = 10) -> DataFram
 
 
 def documents_arrival_scores(spark: SparkSession, root: str) -> DataFrame:
-    ids = tables.read_table(spark, root, "documents").agg(F.min("doc_id"), F.max("doc_id")).first()
-    return arrival.tfidf_at_arrival(corpus_counts_with_seq(spark, root), seq_range=tuple(ids))
+    return arrival.tfidf_at_arrival(corpus_counts_with_seq(spark, root))
 
 
 def ingest_corpus(spark: SparkSession, stored_docs: DataFrame, new_docs: DataFrame,
@@ -406,6 +429,11 @@ def stream_arrival_scores(spark: SparkSession, root: str) -> DataFrame:
     return _stream(spark, root, {"arrival"}, draw=False).arrival_scores()
 
 
+def stream_cloud_updates(spark: SparkSession, root: str) -> DataFrame:
+    """Run the upload stream; return which micro-batch last drew each upload's cloud."""
+    return _stream(spark, root, {"clouds"}).cloud_updates()
+
+
 # -- building blocks over the stored tables -----------------------------------------------
 def stacked_frequencies(spark: SparkSession, root: str) -> DataFrame:
     """The stored frequencies stacked on the new documents' presence marks, duplicates kept."""
@@ -428,9 +456,14 @@ def scores_through_sql(spark: SparkSession, root: str, name: str | None = None)
     tf = stored_counts(spark, root)
     if name is None:
         name = busiest_name(tf) or GLOBAL
-    view = f"tfidf_{uuid.uuid4().hex[:8]}"
-    scoring.tfidf_batch(tf).createOrReplaceTempView(view)
+    view = f"tf_{uuid.uuid4().hex[:8]}"
+    tf.createOrReplaceTempView(view)
     try:
-        return spark.sql(f"SELECT word, tfidf FROM {view} WHERE name = :name", args={"name": name})
+        return spark.sql(f"""
+            WITH mine AS (SELECT word, counts FROM {view} WHERE name = :name),
+            frequencies AS (SELECT word, count(DISTINCT name) AS df FROM {view}
+                            WHERE word IN (SELECT word FROM mine) GROUP BY word)
+            SELECT word, CAST(counts AS DOUBLE) / df AS tfidf FROM mine JOIN frequencies USING (word)
+            """, args={"name": name})
     finally:
         spark.catalog.dropTempView(view)

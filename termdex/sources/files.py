@@ -9,12 +9,16 @@ and an empty file yields no rows.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from termdex.functions.names import stem_first_dot, stem_last_dot
-from termdex.plans.index import _fs_path
+from termdex.session import materialize
 
 # Glob that admits the last extension 'txt' in any case.
 TEXT_GLOB = "*.[tT][xX][tT]"
@@ -51,22 +55,40 @@ def read_text_files(spark: SparkSession, root: str, glob: str | None = None,
 def list_files(spark: SparkSession, root: str) -> DataFrame:
     """(path, file_name, size_bytes) of every file under ``root``, empty files included.
 
-    Spark's file sources drop empty files, so the folder tree is walked with
-    the Hadoop file system API on the driver, exactly as Spark's own file index
-    does before a scan.  A folder that cannot be read lists as empty.
+    Spark's file sources drop empty files, so tasks list the folders, one level
+    of the tree at a time.  A folder that cannot be read lists as empty.
     """
-    fs, top = _fs_path(spark, root)
-    rows, pending = [], [top]
-    while pending:
-        folder = pending.pop()
-        try:
-            statuses = fs.listStatus(folder)
-        except Exception:
-            continue
-        for st in statuses:
-            if st.isDirectory():
-                pending.append(st.getPath())
-            else:
-                p = st.getPath()
-                rows.append((p.toUri().getPath(), p.getName(), int(st.getLen())))
-    return spark.createDataFrame(rows, FILES)
+    level = spark.createDataFrame([(root_path(root),)], "path string")
+    found = None
+    while True:
+        listed = materialize(_listed(level, root), "listing")
+        files = listed.where("size_bytes is not null")
+        found = files if found is None else found.unionByName(files)
+        level = listed.where("size_bytes is null").select("path")
+        if level.isEmpty():
+            return found
+
+
+def root_path(root: str) -> str:
+    """The path of a folder within its file system."""
+    return FileSystem.from_uri(root)[1].rstrip("/")
+
+
+def _listed(folders: DataFrame, root: str) -> DataFrame:
+    """Entries directly in ``folders`` (path); a folder among them has no size."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, _ = FileSystem.from_uri(root)
+        for batch in batches:
+            for folder in batch["path"].to_pylist():
+                try:
+                    entries = system.get_file_info(FileSelector(folder))
+                except OSError:
+                    continue
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([e.path for e in entries], pa.string()),
+                     pa.array([e.base_name for e in entries], pa.string()),
+                     pa.array([None if e.type == FileType.Directory else e.size for e in entries],
+                              pa.int64())], names=FILES.fieldNames())
+
+    tasks = int(folders.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return folders.repartition(tasks, "path").mapInArrow(run, FILES)

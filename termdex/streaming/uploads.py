@@ -38,7 +38,8 @@ from termdex import schemas
 from termdex.functions.text import tokens
 from termdex.operators import arrival, uploads
 from termdex.operators.frequencies import df_merge
-from termdex.operators.scoring import score_documents
+from termdex.operators.clouds import with_empty_clouds
+from termdex.operators.scoring import TOP_K, score_documents
 from termdex.plans.index import CorpusIndex, import_tables, path_exists
 from termdex.plans.jobs import draw_clouds
 from termdex.schemas import GLOBAL
@@ -65,6 +66,11 @@ LINE_COUNTS = T.StructType([T.StructField("upload_id", T.LongType()),
                             T.StructField("ubucket", T.IntegerType()),
                             T.StructField("batch", T.LongType())])
 
+CLOUD_UPDATES = T.StructType([T.StructField("name", T.StringType()),
+                              T.StructField("request_id", T.LongType()),
+                              T.StructField("words", T.LongType()),
+                              T.StructField("batch", T.LongType())])
+
 # Hash buckets of names (documents) and of upload ids in the stream state.
 STATE_BUCKETS = 64
 # Upload ids per partition of the stored arrival scores.
@@ -122,10 +128,10 @@ class UploadStreamJob:
         (rows.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(self._part(name)))
 
-    def _read(self, name: str, schema: T.StructType, upto: int) -> DataFrame:
+    def _read(self, name: str, schema: T.StructType, upto: int, first: int = 0) -> DataFrame:
         full = T.StructType(schema.fields + [T.StructField("batch", T.LongType())])
         return (self.spark.read.schema(full).parquet(self._part(name))
-                .where(F.col("batch") <= upto).drop("batch"))
+                .where(F.col("batch").between(first, upto)).drop("batch"))
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         """The foreachBatch function."""
@@ -139,7 +145,11 @@ class UploadStreamJob:
     # step 1
     def _record(self, batch: DataFrame, batch_id: int) -> None:
         reqs = batch.where(F.col("source") == "request").select(*schemas.REQUESTS.fieldNames())
-        self._write(reqs.dropDuplicates(["request_id"]), "requests", batch_id)
+        reqs = reqs.dropDuplicates(["request_id"])
+        if path_exists(self.spark, self._part("requests")):
+            earlier = self._read("requests", schemas.REQUESTS, batch_id - 1)
+            reqs = reqs.join(earlier.select("request_id"), "request_id", "left_anti")
+        self._write(reqs, "requests", batch_id)
         lines = (batch.where(F.col("source") == "line").select("upload_id", "line_no", "line")
                  .dropDuplicates(["upload_id", "line_no"]))
         keys = self._part("line_keys")
@@ -163,26 +173,17 @@ class UploadStreamJob:
         index.report("stream_uploads", status)
         acc = (index.read_report("stream_uploads").where(F.col("status") == "accepted")
                .select("request_id", "name", _bucket("name", self.buckets).alias("nbucket")))
-        old_acc_path = self._part("accepted")
-        old_acc = (spark.read.schema(acc.schema).parquet(old_acc_path)
-                   if path_exists(spark, old_acc_path) else acc.limit(0))
-        keys_schema = T.StructType(LINE_KEYS.fields + [T.StructField("batch", T.LongType())])
-        grown = (spark.read.schema(keys_schema).parquet(self._part("line_keys"))
-                 .where(F.col("batch") == batch_id)
-                 .select(F.col("upload_id").alias("request_id")).distinct())
-        touched = (acc.join(old_acc, ["request_id", "name", "nbucket"], "left_anti")
-                   .unionByName(acc.join(grown, "request_id", "left_semi"))
-                   .select("nbucket").distinct())
-        changed = (acc.join(old_acc, ["request_id", "name", "nbucket"], "left_anti")
-                   .unionByName(acc.join(grown, "request_id", "left_semi")))
+        # An upload changes with its request or with further lines, so a replayed batch finds the same ones.
+        arrived = (self._read("requests", schemas.REQUESTS, batch_id, batch_id).select("request_id")
+                   .union(self._read("line_keys", LINE_KEYS, batch_id, batch_id).select("upload_id")))
+        changed = materialize(acc.join(arrived, "request_id", "left_semi"), "stream-changed")
         first_changed = changed.agg(F.min("request_id")).first()[0]
         # At most `buckets` small integers reach the driver.
-        nbuckets = sorted(r.nbucket for r in touched.collect())
+        nbuckets = sorted(r.nbucket for r in changed.select("nbucket").distinct().collect())
         if nbuckets:
-            self._rewrite_buckets(batch_id, acc, nbuckets)
+            self._rewrite_buckets(batch_id, acc, nbuckets, changed)
         if "arrival" in self.outputs and first_changed is not None:
             self._rescore_from(acc, first_changed)
-        acc.write.mode("overwrite").parquet(old_acc_path)
 
     def _rescore_from(self, acc: DataFrame, first_changed: int) -> None:
         """Rewrite the arrival scores of every upload from ``first_changed``'s range on.
@@ -233,7 +234,8 @@ class UploadStreamJob:
         return per_upload.join(holders.select(F.col("request_id").alias("upload_id"), "name"),
                                "upload_id")
 
-    def _rewrite_buckets(self, batch_id: int, acc: DataFrame, nbuckets: list) -> None:
+    def _rewrite_buckets(self, batch_id: int, acc: DataFrame, nbuckets: list,
+                         changed: DataFrame) -> None:
         """Recompute the documents of the touched name buckets, then the frequencies.
 
         Only partitions ``batch=stream-<bucket>`` of the touched buckets are
@@ -273,8 +275,27 @@ class UploadStreamJob:
                         .where(F.col("batch").startswith("stream-")))
             index.replace("df", df_merge(self.base_df, streamed))
         if self.draw and "clouds" in self.outputs:
-            index.put_clouds(draw_clouds(score_documents(
-                docs.select("name", "word", "counts"), index.df())))
+            self._draw(batch_id, docs.select("name", "word", "counts"), changed)
+
+    def _draw(self, batch_id: int, docs: DataFrame, changed: DataFrame) -> None:
+        """Draw the clouds of the ``changed`` uploads only, and record which they were."""
+        docs = docs.join(changed, "name", "left_semi")
+        drawn = materialize(draw_clouds(score_documents(docs, self.index.df())), "clouds")
+        self.index.put_clouds(with_empty_clouds(drawn, changed))
+        words = docs.groupBy("name").agg(F.least(F.count(F.lit(1)), F.lit(TOP_K)).alias("words"))
+        self._write(changed.join(words, "name", "left").select(
+            "name", "request_id", F.coalesce("words", F.lit(0)).cast("long").alias("words")),
+            "cloud_updates", batch_id)
+
+    def cloud_updates(self) -> DataFrame:
+        """(name, request_id, batch_id, words): the micro-batch that last drew each upload's cloud."""
+        path = self._part("cloud_updates")
+        if not path_exists(self.spark, path):
+            return self.index._empty(CLOUD_UPDATES).select(
+                "name", "request_id", F.col("batch").alias("batch_id"), "words")
+        last = self.spark.read.schema(CLOUD_UPDATES).parquet(path).groupBy("name").agg(
+            F.max(F.struct("batch", "request_id", "words")).alias("last"))
+        return last.select("name", "last.request_id", F.col("last.batch").alias("batch_id"), "last.words")
 
     def arrival_scores(self) -> DataFrame:
         """(name, word, tfidf) of every streamed upload as of its arrival."""

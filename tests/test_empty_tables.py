@@ -21,7 +21,7 @@ QUERIES = [
     q.stored_cloud_render, q.stored_cloud_sink, q.new_document_stats, q.rare, q.common,
     q.documents_top_terms, q.documents_tfidf, q.documents_arrival_scores, q.df_quantiles,
     q.stacked_frequencies, q.clustered_counts, q.labelled_totals, q.scores_through_sql,
-    q.stream_term_counts,
+    q.stream_term_counts, q.replace_documents, q.monthly_clouds, q.stream_cloud_updates,
 ]
 
 

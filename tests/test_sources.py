@@ -60,7 +60,8 @@ def test_folder_admission_and_status(spark, scratch):
     st = {(r.path.split("/uploads/")[1], r.status) for r in status.collect()}
     assert ("1/a.txt", "accepted") in st and ("9/a.txt", "repeat") in st
     assert ("8/global.txt", "reserved") in st and ("5/sub/c.txt", "stored") in st
-    assert not any(p.endswith(("x.txt.md", "/txt")) for p, _ in st)
+    assert ("6/x.txt.md", "extension") in st and ("7/txt", "extension") in st
+    assert ("10/empty.txt", "accepted") in st and ("11/_u.txt", "hidden") in st
     words = lines.select(F.explode(F.regexp_extract_all("line", F.lit(r"[\p{L}\p{N}_]{4,}"), 0)))
     assert "latte" in {r[0] for r in words.collect()}
 
