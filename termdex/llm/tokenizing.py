@@ -1,8 +1,9 @@
 """Token ids of whole texts with a Hugging Face ``tokenizers`` file.
 
-Byte-pair merges never cross a space, so a text is cut at its single spaces and
+Byte-pair merges seldom cross a space, so a text is cut at its single spaces and
 every distinct piece is encoded once per task.  On prose this gives the ids of
-encoding the text as a whole at a fraction of the time.
+encoding the text as a whole at a fraction of the time.  Where the vocabulary
+has tokens across a space, texts that could hold them are encoded as a whole.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from __future__ import annotations
 import os
 import string
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 # Pieces remembered per task before the memory is emptied.
 REMEMBERED = 600_000
@@ -18,6 +19,7 @@ REMEMBERED = 600_000
 PUNCTUATION = "".join(c for c in string.punctuation if c != "'")
 # Words that show how a tokenizer treats case and letters beyond ASCII.
 PROBES = ("word", "Word", "WORD", "über", "Élan", "niño")
+WHITE = [c for c in map(chr, range(0x3001)) if c.isspace()]
 
 
 def byte_letters() -> dict[int, str]:
@@ -27,6 +29,13 @@ def byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in shown} | {b: chr(256 + i) for i, b in enumerate(rest)}
 
 
+def joined_spaces(vocabulary: Iterable[str]) -> list[str]:
+    """White space and the space after it, where a token of a byte-level vocabulary may hold both."""
+    letters = byte_letters()
+    across = [t for t in vocabulary if letters[32] in t[1:]]
+    return [c + " " for c in WHITE if any(letters[c.encode()[-1]] + letters[32] in t for t in across)]
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Path of a tokenizer file in ``folder``, by default the folder TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
@@ -83,7 +92,8 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.uncut = {"  ", *joined_spaces(self.tokenizer.get_vocab()), *special}
         self.first = Pieces(self.tokenizer, "")
         self.later = Pieces(self.tokenizer, " ", self.first)
 
@@ -95,7 +105,7 @@ class Encoder:
         return [self._encode(t) for t in texts]
 
     def _encode(self, text: str) -> bytes:
-        if "  " in text or any(s in text for s in self.special):
+        if any(s in text for s in self.uncut):
             return self.first.whole(text)
         first, *later = text.split(" ")
         return self.first[first] + b"".join(map(self.later.__getitem__, later))

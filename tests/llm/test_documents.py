@@ -31,6 +31,7 @@ def shingles(text):
 def test_pieces_encode_like_whole_texts(name):
     encoder = Encoder(tokenizer_file(name))
     texts = [t or "" for _, t in ROWS] + ["a b.\nC d", "x%%% ", " ,", "\u00df. \u4e2d\u6587 ok\n\n", "e\u0301. I'LL."]
+    texts += ["a" + " \u00a0" * n + end for n in (1, 2, 4, 9) for end in (" b", "b", "")] + ["a\u00a0 \u00a0 b\n \n c"]
     want = [np.array(encoder.tokenizer.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
     assert encoder.encode(texts) == want
 
