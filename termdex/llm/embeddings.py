@@ -35,13 +35,23 @@ def spherical_kmeans(sample: np.ndarray, cells: int, passes: int = 12) -> np.nda
     return np.unique(centres, axis=0)
 
 
-def border(cosine: float, dimensions: int, spread: float = 1.5) -> float:
-    """How far from a cell's border a vector still visits it.
+def borders(cosine: float, centres: np.ndarray, sample: np.ndarray, spread: float = 1.5) -> np.ndarray:
+    """How much nearer its own centre (row) than another (column) a vector may be and still visit the other cell.
 
-    Two vectors at ``cosine`` differ by a step of length sqrt(1 - cosine**2) in
-    a direction of its own, of which 1 / sqrt(dimensions) falls across a given border.
+    Two vectors at ``cosine`` differ by a step of length sqrt(1 - cosine**2).
+    Steps are taken to go where the ``sample`` varies, since vectors may lie in
+    far fewer directions than they have dimensions.  The part of a step that
+    falls across a border is at least that of steps in all directions alike.
     """
-    return spread * float(np.sqrt((1 - cosine**2) / dimensions))
+    def squares(products: np.ndarray) -> np.ndarray:
+        own = np.diag(products)
+        return np.maximum(own[:, None] + own - 2 * products, 0)
+
+    varied = sample - sample.mean(0)
+    along = varied @ centres.T
+    total = max(float((varied**2).sum()), 1e-9)
+    across = np.maximum(squares(along.T @ along) / total, squares(centres @ centres.T) / sample.shape[1])
+    return spread * np.sqrt((1 - cosine**2) * across)
 
 
 def near_vectors(vectors: DataFrame, cosine: float = 0.9, sample_rows: int = 8_000,
@@ -68,8 +78,7 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.9, sample_rows: int = 8_0
     width = int(lengths[times.argmax()])
     fitted = np.array([v for v in sample if len(v) == width])
     centres = spherical_kmeans(fitted, min(max(24, count // per_cell), 1_024, len(fitted)))
-    apart = np.linalg.norm(centres[:, None] - centres[None], axis=2)
-    margin = border(cosine, width)
+    margins = borders(cosine, centres, fitted)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -78,7 +87,7 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.9, sample_rows: int = 8_0
                 continue
             home = near.argmax(1)
             gap = near[np.arange(len(home)), home][:, None] - near
-            visits = gap <= margin * apart[home]
+            visits = gap <= margins[home]
             visits[np.arange(len(home)), home] = False
             yield pa.RecordBatch.from_arrays(
                 [batch["vec_id"], batch["v"], pa.array(home, pa.int32()),

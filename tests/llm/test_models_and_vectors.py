@@ -58,6 +58,19 @@ def test_near_vectors_match_brute_force(spark):
     assert (got.n_links.loc[[900, 901, 902, 903]] == 0).all() and got.component_id[200] == 0
 
 
+def test_near_vectors_in_few_directions(spark):
+    rng = np.random.default_rng(6)
+    x, step = rng.normal(size=(2, 600, 16))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    step -= (step * x).sum(1, keepdims=True) * x
+    step /= np.linalg.norm(step, axis=1, keepdims=True)
+    turned = np.linalg.qr(rng.normal(size=(256, 16)))[0]
+    x = np.concatenate([x, 0.901 * x + np.sqrt(1 - 0.901**2) * step]) @ turned.T
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    near = (x @ x.T >= 0.9).sum() - len(x)
+    assert 0.99 * near <= near_vectors(rows).agg(F.sum("n_links")).first()[0] <= near
+
+
 def test_top_k_is_exact_with_ties(spark):
     x = np.random.default_rng(4).integers(-3, 4, (400, 6))
     rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, v array<long>")
