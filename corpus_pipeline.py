@@ -18,7 +18,7 @@ from termdex.llm import mixing
 from termdex.llm.near_copies import near_copies
 from termdex.llm.packing import pack
 from termdex.llm.quality import fit_quality, quality
-from termdex.llm.queries import MAX_EPOCHS, WEIGHTS, table
+from termdex.llm.queries import MAX_EPOCHS, SHARE, WEIGHTS, table
 from termdex.llm.tokenizing import tokenizer_file
 from termdex.llm.toxicity import fit_toxicity, toxicity
 from termdex.session import materialize
@@ -45,10 +45,10 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """As many words as came in, shared among the sources by weight; rows repeat as often as taken."""
+    """Half as many words again as came in, shared among the sources by weight; rows repeat as often as taken."""
     sized = docs.withColumn("size", mixing.word_count("text"))
     weights = mixing.cycled_weights(docs, WEIGHTS)
-    return mixing.repeated(mixing.mix(sized, weights, max_epochs=MAX_EPOCHS), docs.columns)
+    return mixing.repeated(mixing.mix(sized, weights, share=SHARE, max_epochs=MAX_EPOCHS), docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

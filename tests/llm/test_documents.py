@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from termdex.llm import mixing
 from termdex.llm.components import components
 from termdex.llm.near_copies import near_copies
@@ -101,6 +102,12 @@ def test_mix_repeats_rows(documents):
     assert words == mixed.agg(F.sum("taken")).first()[0] and abs(words - 1.4 * 160) < 3
 
 
+def test_pipeline_mixes_half_as_much_again(spark, documents):
+    docs = documents([(i, "a b c d") for i in range(40)]).drop("size")
+    out = corpus_pipeline.mix_sources(spark, docs, "")
+    assert out.agg(F.sum(mixing.word_count("text"))).first()[0] == 240
+
+
 def test_empty_tables(documents, scratch):
     none = documents([(1, "a")]).where("doc_id = 2").drop("size")
     assert near_copies(none).count() == 0 and pack(none, tokenizer_file("word_bpe_49k.json")).count() == 0
