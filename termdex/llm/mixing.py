@@ -8,7 +8,7 @@ Spark expression.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termdex.session import materialize
@@ -113,12 +113,35 @@ def cycled_weights(sources: DataFrame, cycle: tuple[int, ...]) -> DataFrame:
         "source", F.element_at(F.array(*map(F.lit, cycle)), place).alias("weight"))
 
 
+def whole_at_the_end(mixed: DataFrame) -> DataFrame:
+    """``mixed`` with the words of documents taken in part given to as few documents as hold them.
+
+    In seeded order, documents are taken whole until their source's words are
+    used up.  The last one is cut only if taking or leaving it whole would miss
+    the target by more than a thousandth.
+    """
+    source = Window.partitionBy("source")
+    upto = F.sum("size").over(source.orderBy(F.xxhash64("doc_id", "text")).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow))
+    room = F.sum("first_words").over(source) - upto + F.col("size")
+    ends = mixed.where("first_words > 0").withColumn("_fits", F.greatest(F.lit(0), F.least("size", room)))
+    close = F.least(F.col("_fits"), F.col("size") - F.col("_fits")) * 1000 <= F.col("target")
+    ends = ends.withColumn("_fits", F.when(close, F.when(F.col("_fits") * 2 >= F.col("size"), F.col("size"))
+                                           .otherwise(0)).otherwise(F.col("_fits")))
+    whole = F.col("_fits") == F.col("size")
+    ends = ends.withColumn("repeats", F.col("repeats") + whole.cast("int")).withColumn(
+        "first_words", F.when(whole, 0).otherwise(F.col("_fits")).cast("long"))
+    return mixed.where("first_words = 0").unionByName(ends.drop("_fits"))
+
+
 def repeated(mixed: DataFrame, columns: list[str]) -> DataFrame:
     """The mix itself: ``columns`` of each row of ``mixed``, as often as the mix takes it.
 
-    ``mixed`` is what ``mix`` returned for documents with a ``text``.  A
-    repetition in part holds the document's first words only.
+    ``mixed`` is what ``mix`` returned for documents with a ``text``.  What it
+    takes in part is made up of whole documents, but for one of a small source,
+    of which a repetition holds the first words only.
     """
+    mixed = whole_at_the_end(mixed)
     words = F.split("text", r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
     lead = F.when(F.col("text").rlike(r"^[\x20\x09-\x0D]"), 1).otherwise(0)
     cut = F.rtrim(F.array_join(F.slice(words, F.lit(1), F.col("first_words").cast("int") + lead), ""))

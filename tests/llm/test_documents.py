@@ -102,6 +102,14 @@ def test_mix_repeats_rows(documents):
     assert words == mixed.agg(F.sum("taken")).first()[0] and abs(words - 1.4 * 160) < 3
 
 
+def test_mix_keeps_texts_whole(documents):
+    docs = documents([(i, "a b c d") for i in range(20_000)]).drop("size")
+    sized = docs.withColumn("size", mixing.word_count("text"))
+    mixed = mixing.mix(sized, mixing.cycled_weights(docs, (1,)), share=0.40001)
+    out = mixing.repeated(mixed, docs.columns)
+    assert out.where("text != 'a b c d'").count() == 0 and abs(out.count() - 8_000) < 10
+
+
 def test_pipeline_mixes_half_as_much_again(spark, documents):
     docs = documents([(i, "a b c d") for i in range(40)]).drop("size")
     out = corpus_pipeline.mix_sources(spark, docs, "")
