@@ -21,27 +21,32 @@ class Layout:
     """How one layout becomes turns: either a list of turns, or a field for each turn.
 
     ``turns`` is (list, role field, text field), ``fields`` pairs of role and field.
+    ``beside`` names fields of other layouts that only repeat what the turns say.
     """
 
     name: str
     turns: tuple[str, str, str] | None = None
     fields: tuple[tuple[str, str], ...] = ()
+    beside: tuple[str, ...] = ()
 
     @property
     def paths(self) -> list[str]:
         if self.turns:
-            return [f"{self.turns[0]}[].{f}" for f in self.turns[1:]]
-        return [f for _, f in self.fields]
+            return [*(f"{self.turns[0]}[].{f}" for f in self.turns[1:]), *self.beside]
+        return [*(f for _, f in self.fields), *self.beside]
 
 
 # Layouts in which public chat data sets come.
 LAYOUTS = (
     Layout("messages", turns=("messages", "role", "content")),
+    Layout("messages with prompt", turns=("messages", "role", "content"), beside=("prompt",)),
     Layout("conversations", turns=("conversations", "from", "value")),
     Layout("prompt and completion", fields=(("user", "prompt"), ("assistant", "completion"))),
     Layout("prompt and response", fields=(("user", "prompt"), ("assistant", "response"))),
     Layout("question and answer", fields=(("user", "question"), ("assistant", "answer"))),
     Layout("instruction", fields=(("user", "instruction"), ("assistant", "output"))),
+    Layout("instruction with response", fields=(("user", "instruction"), ("assistant", "output")),
+           beside=("response",)),
     Layout("instruction with input",
            fields=(("user", "instruction"), ("user", "input"), ("assistant", "output"))),
     Layout("system, prompt and response",

@@ -93,6 +93,9 @@ def test_chat_layouts_and_escapes(spark):
         ({"conversations": [{"from": "human", "value": "a"}, {"from": "gpt", "value": forged}], "id": 4},
          [("user", "a"), ("assistant", forged)]),
         ({"instruction": "do", "output": "done"}, [("user", "do"), ("assistant", "done")]),
+        ({"prompt": "a", "messages": [{"role": "user", "content": "a"}, {"role": "assistant", "content": "b"}]},
+         [("user", "a"), ("assistant", "b")]),
+        ({"instruction": "do", "output": "done", "response": "ok"}, [("user", "do"), ("assistant", "done")]),
         ({"else": 1}, None)]
     rows = spark.createDataFrame([(i, json.dumps(r)) for i, (r, _) in enumerate(records)], "i int, j string")
     done = chat.format_turns(chat.canonical_turns(rows.withColumn("record", F.parse_json("j"))))
