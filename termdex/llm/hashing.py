@@ -37,12 +37,13 @@ class Words:
 
     ``first`` and ``last`` are the byte ranges of the words in ``data``, the
     texts one after the other with a line feed after each, ending at ``text_ends``.
+    ``space`` marks the bytes that separate words; a line feed must be among them.
     """
 
-    def __init__(self, texts: list[str]):
+    def __init__(self, texts: list[str], space: np.ndarray = SPACE):
         raw = [t.encode("utf-8", "replace") for t in texts]
         self.data = np.frombuffer(b"\n".join(raw) + b"\n", np.uint8)
-        space = SPACE[self.data]
+        space = space[self.data]
         edge = np.flatnonzero(np.diff(space, prepend=True))
         self.first, self.last = edge[0::2], edge[1::2]
         self.hashes = self.spans(LOWER[self.data])

@@ -1,7 +1,7 @@
 """Each operator applied to the tables of a folder.
 
-``root`` holds ``documents``, ``embeddings``, ``pages`` and ``labels``, each a
-Parquet file or folder named ``<table>.parquet``.
+``root`` holds ``documents``, ``embeddings``, ``pages``, ``benchmark`` and ``labels``,
+each a Parquet file or folder named ``<table>.parquet``.
 """
 
 from __future__ import annotations
@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termdex.llm import embeddings as vectors
-from termdex.llm import mixing, near_copies, packing, quality, token_files, top_k, toxicity
+from termdex.llm import (language_model, lexical, mixing, near_copies, packing, quality, token_files, top_k,
+                         toxicity)
 from termdex.llm.tokenizing import tokenizer_file
 from termdex.llm.vectors import whole_vectors
 from termdex.session import fresh_dir, materialize
@@ -80,3 +81,18 @@ def scored_quality(spark: SparkSession, root: str) -> DataFrame:
     found = quality.quality(model, F.col("text"), F.col("lang"), F.col("source"))
     return docs.select("doc_id", found.alias("found")).select("doc_id", "found.*").withColumn(
         "kept", F.col("score") >= 0.5)
+
+
+def ranked_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The 50 documents that share most with each benchmark item, by the weight of common terms."""
+    return lexical.search(table(spark, root, "documents"), table(spark, root, "benchmark"), 50)
+
+
+def likely_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Log10 probability of every document; a fifth of the ids is held out from training."""
+    docs = table(spark, root, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 1, F.lit(False))
+    model = language_model.fit_language_model(docs, ~held_out)
+    return language_model.score_texts(model, docs).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
+        F.lit(model.counts.tokens).cast("long").alias("train_tokens"), "base_score", "score")
