@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termdex.llm.counting import HashCounts, merged
+from termdex.llm.counting import HashCounts
 from termdex.llm.hashing import Words
 from termdex.llm.tokenizing import slices
 from termdex.session import fresh_dir, materialize
@@ -34,8 +34,10 @@ SEPARATOR = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 PLACES = 24
 # A sketch keeps frequencies up to this one, which stands for itself and all above.
 MOST = 255
-# Queries and query terms handled at once.
-BLOCK_QUERIES, BLOCK_TERMS = 1_000, 50_000
+# Queries, and characters of them, handled at once.
+BLOCK_QUERIES, BLOCK_CHARACTERS = 1_000, 1_000_000
+# Cells of the tables in which the bounds of some documents are worked out.
+CELLS = 2_000_000
 
 
 def document_terms(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -53,8 +55,8 @@ def places(terms: np.ndarray, width: np.ndarray | int) -> tuple[np.ndarray, np.n
     return (terms & mask).astype(np.int64), ((terms >> np.uint64(32)) & mask).astype(np.int64)
 
 
-def sketches(documents: int, doc: np.ndarray, terms: np.ndarray, times: np.ndarray) -> pa.Array:
-    """The sketch of each document: two rows of one byte a place, as wide as its terms need."""
+def sketches(documents: int, doc: np.ndarray, terms: np.ndarray, times: np.ndarray) -> list[pa.Array]:
+    """The sketch of each document: its width, the filled places of both rows, and what they keep."""
     distinct = np.bincount(doc, minlength=documents)
     width = np.where(distinct, 1 << np.ceil(np.log2(np.maximum(distinct * PLACES, 8))).astype(np.int64), 0)
     starts = np.concatenate([[0], np.cumsum(2 * width)])
@@ -63,8 +65,11 @@ def sketches(documents: int, doc: np.ndarray, terms: np.ndarray, times: np.ndarr
     one, two = places(terms, width[doc])
     np.maximum.at(data, starts[doc] + one, kept)
     np.maximum.at(data, starts[doc] + width[doc] + two, kept)
-    return pa.Array.from_buffers(pa.binary(), documents, [
-        None, pa.py_buffer(starts.astype(np.int32)), pa.py_buffer(data)])
+    filled = np.flatnonzero(data)
+    cuts = np.searchsorted(filled, starts).astype(np.int32)
+    at = (filled - np.repeat(starts[:-1], np.diff(cuts))).astype(np.uint32)
+    return [pa.array(width), *[pa.Array.from_buffers(pa.binary(), documents, [
+        None, pa.py_buffer(cuts * x.itemsize), pa.py_buffer(x)]) for x in (at, data[filled])]]
 
 
 def build_index(docs: DataFrame) -> DataFrame:
@@ -80,7 +85,7 @@ def build_index(docs: DataFrame) -> DataFrame:
         def vocabulary() -> pa.RecordBatch:
             terms, counts = held.pop()
             return pa.RecordBatch.from_arrays(
-                [pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()), pa.nulls(1, pa.binary()),
+                [*[pa.nulls(1, pa.int64())] * 3, *[pa.nulls(1, pa.binary())] * 2,
                  pa.array([terms.tobytes()]), pa.array([counts.astype(np.int64).tobytes()])], names=names)
 
         for batch in batches:
@@ -91,15 +96,16 @@ def build_index(docs: DataFrame) -> DataFrame:
                 held.add(terms, np.ones(len(terms), np.int64))
                 yield pa.RecordBatch.from_arrays(
                     [batch["doc_id"][a:b], pa.array(words.ends - words.starts, pa.int64()),
-                     sketches(b - a, doc, terms, times), *[pa.nulls(b - a, pa.binary())] * 2], names=names)
+                     *sketches(b - a, doc, terms, times), *[pa.nulls(b - a, pa.binary())] * 2], names=names)
             if held.full:
                 yield vocabulary()
         yield vocabulary()
 
-    names = ["doc_id", "n", "sketch", "terms", "documents"]
-    rows = _texts(docs).mapInArrow(run, "doc_id long, n long, sketch binary, terms binary, documents binary")
+    names = ["doc_id", "n", "width", "places", "kept", "terms", "documents"]
+    rows = _texts(docs).mapInArrow(run, "doc_id long, n long, width long, places binary, kept binary, "
+                                        "terms binary, documents binary")
     path = fresh_dir(docs.sparkSession, "lexical-index")
-    rows.write.option("compression", "zstd").parquet(path)  # sketches are mostly zeros
+    rows.write.option("compression", "zstd").parquet(path)
     return docs.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -149,10 +155,12 @@ def _bounded(index: DataFrame, block: Queries, least: np.ndarray, best: int | No
     """(query, doc_id, bound) of bounds at or above ``least``; of each task only the ``best`` of a query, if given."""
     queries = len(block.picks)
 
-    def bounds(rows: list[bytes], n: np.ndarray) -> np.ndarray:
-        table = np.frombuffer(b"".join(rows), np.uint8).reshape(len(rows), 2, -1)
-        one, two = places(block.terms, table.shape[2])
-        most = np.minimum(table[:, 0, one], table[:, 1, two]).T.astype(np.float64)
+    def bounds(width: int, at: list[bytes], values: list[bytes], n: np.ndarray) -> np.ndarray:
+        table = np.zeros((len(n), 2 * width), np.uint8)
+        row = np.repeat(np.arange(len(n)), [len(v) for v in values])
+        table[row, np.frombuffer(b"".join(at), np.uint32)] = np.frombuffer(b"".join(values), np.uint8)
+        one, two = places(block.terms, width)
+        most = np.minimum(table[:, one], table[:, width + two]).T.astype(np.float64)
         impact = most * 1e9 / (most * 1000 + block.length(n))
         impact[most == MOST] = 1e6
         return block.scores(impact) + 1
@@ -160,14 +168,13 @@ def _bounded(index: DataFrame, block: Queries, least: np.ndarray, best: int | No
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept = np.zeros((queries, 0)), np.zeros((queries, 0), np.int64)
         for batch in batches:
-            rows, ids, n = batch["sketch"].to_pylist(), batch["doc_id"].to_numpy(), batch["n"].to_numpy()
-            sizes = np.array([len(r) for r in rows])
-            step = max(1, 2_000_000 // len(block.terms))
-            for size in np.unique(sizes):
-                alike = np.flatnonzero(sizes == size)
-                for at in range(0, len(alike), step):
-                    some = alike[at:at + step]
-                    found = bounds([rows[i] for i in some], n[some])
+            at, values = batch["places"].to_pylist(), batch["kept"].to_pylist()
+            ids, n, widths = (batch[c].to_numpy() for c in ("doc_id", "n", "width"))
+            for width in np.unique(widths).tolist():
+                alike = np.flatnonzero(widths == width)
+                step = max(1, CELLS // (len(block.terms) + width))
+                for some in np.split(alike, range(step, len(alike), step)):
+                    found = bounds(width, [at[i] for i in some], [values[i] for i in some], n[some])
                     if best is None:
                         q, d = np.nonzero(found >= least[:, None])
                         yield out(q, ids[some][d], found[q, d])
@@ -183,7 +190,7 @@ def _bounded(index: DataFrame, block: Queries, least: np.ndarray, best: int | No
         return pa.RecordBatch.from_arrays([pa.array(q, pa.int32()), pa.array(ids, pa.int64()), pa.array(bound)],
                                           names=["query", "doc_id", "bound"])
 
-    return index.where("n > 0 and doc_id is not null").select("doc_id", "n", "sketch").mapInArrow(
+    return index.where("n > 0 and doc_id is not null").select("doc_id", "n", "width", "places", "kept").mapInArrow(
         run, "query int, doc_id long, bound double")
 
 
@@ -247,12 +254,11 @@ def _blocks(asked: DataFrame) -> Iterator[list]:
     """Queries in blocks of bounded size, one at a time on the driver; a longer one is its own block."""
     block, size = [], 0
     for row in asked.toLocalIterator():
-        terms = len(row.text) // 2
-        if block and (len(block) == BLOCK_QUERIES or size + terms > 10 * BLOCK_TERMS):
+        size += len(row.text)
+        if block and (len(block) == BLOCK_QUERIES or size > BLOCK_CHARACTERS):
             yield block
-            block, size = [], 0
+            block, size = [], len(row.text)
         block.append(row)
-        size += terms
     if block:
         yield block
 
