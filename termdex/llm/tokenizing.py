@@ -69,12 +69,19 @@ class Pieces(dict):
             word = word.encode().decode("latin-1").translate(self.letters)
         return array("I", [t.id for t in self.model.tokenize(self.start + word)]).tobytes()
 
+    def ends_in_letter(self, stem: str) -> bool:
+        """Whether a letter comes last once the text is normalised; a mark after it may join the punctuation."""
+        last = stem[-1:]
+        if last > "\u007f" and self.tokenizer.normalizer:
+            last = self.tokenizer.normalizer.normalize_str(last)
+        return last[-1:].isalpha()
+
     def __missing__(self, piece: str) -> bytes:
         stem = piece.rstrip(PUNCTUATION)
         line, end, rest = piece.partition("\n")
         if self.direct and piece.isalpha() and max(piece) < "\u0100":
             ids = self.word(piece)
-        elif stem != piece and stem[-1:].isalpha():
+        elif stem != piece and self.ends_in_letter(stem):
             ids = self[stem] + self.inner[piece[len(stem):]]
         elif end and line and rest and not line[-1].isspace() and not rest[0].isspace():
             ids = self[line] + self.inner[end] + self.inner[rest]

@@ -37,6 +37,16 @@ def test_pieces_encode_like_whole_texts(name):
     assert encoder.encode(texts) == want
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_every_character_next_to_punctuation(name):
+    encoder = Encoder(tokenizer_file(name))
+    letters = [chr(c) for c in range(1, 0x10000) if not 0xD800 <= c < 0xE000]
+    texts = ["".join(f"a{c}. {c}b, {c}\n{c}" for c in letters[i:i + 16]) for i in range(0, len(letters), 16)]
+    texts += ["BELED\u0130YES\u0130.", "\u0995\u09df, \u0958!"]
+    for text, ids in zip(texts, encoder.encode(texts), strict=True):
+        assert ids == np.array(encoder.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes(), text
+
+
 def test_token_files_round_trip(spark, documents, scratch):
     path, file = f"{scratch}/tokens", tokenizer_file("byte_bpe_50k.json")
     write_tokens(documents(ROWS), path, file, shards=3)
