@@ -49,14 +49,18 @@ def _free_spots(s: np.ndarray, ch: int, cw: int) -> np.ndarray:
     return (s[ch:, cw:] - s[:-ch, cw:] - s[ch:, :-cw] + s[:-ch, :-cw]) == 0
 
 
+def glyphs(word: str) -> float:
+    """Length of a word, relative to the font size."""
+    return sum(1.0 if unicodedata.east_asian_width(c) in "WF" else GLYPH_WIDTH for c in word)
+
+
 def box(word: str, size: int, rotated: bool) -> tuple[int, int]:
     """Height and width, in grid cells, of a word's box.
 
     East Asian wide characters are as wide as the font is high.  A word longer
     than the canvas is squeezed into it when drawn.
     """
-    glyphs = sum(1.0 if unicodedata.east_asian_width(c) in "WF" else GLYPH_WIDTH for c in word)
-    length, line = glyphs * size, LINE_HEIGHT * size
+    length, line = glyphs(word) * size, LINE_HEIGHT * size
     w, h = (line, min(length, HEIGHT)) if rotated else (min(length, WIDTH), line)
     return max(1, int(np.ceil(h / CELL))), max(1, int(np.ceil(w / CELL)))
 
@@ -65,7 +69,8 @@ def place_words(pdf: pd.DataFrame) -> pd.DataFrame:
     """Lay out all of one name's words; input columns name, word, weight, rank.
 
     Fonts start at a scale at which the boxes fill less than half the canvas.
-    Should a word find no room, everything is placed again at a smaller scale.
+    Should a word find no room, everything is placed again at a smaller scale.  Words
+    that don't fit in the smallest font are squeezed into shelves of equal boxes.
     """
     pdf = pdf.sort_values(["rank"], kind="mergesort")
     name = pdf["name"].iloc[0]
@@ -78,11 +83,26 @@ def place_words(pdf: pd.DataFrame) -> pd.DataFrame:
     scale = min(1.0, float(np.sqrt(FILLED * (HEIGHT // CELL) * (WIDTH // CELL) / area)))
     while True:
         placed = _place(name, words, scale)
+        if placed is None and MAX_FONT * scale < 1:
+            placed = _shelve(name, words)
         if placed is not None:
             return pd.DataFrame(placed, columns=LAYOUT.fieldNames())
         scale *= 0.8
 
 
+def _shelve(name: str, words: list[tuple[str, float, bool]]) -> list[tuple]:
+    """Rows of a layout in equal boxes, row by row; there is room for as many words as the grid has cells."""
+    columns = -(-len(words) // (HEIGHT // CELL))
+    height = HEIGHT // CELL // -(-len(words) // columns) * CELL
+    width = WIDTH // CELL // columns * CELL
+    out, size = [], MAX_FONT
+    for i, (word, weight, _) in enumerate(words):
+        size = max(1, min(size, int(height / LINE_HEIGHT), int(width / glyphs(word))))
+        out.append((name, word, i % columns * width, i // columns * height, width, height, size, False,
+                    int(round(200 - 170 * weight))))
+    return out
+
+
 def _place(name: str, words: list[tuple[str, float, bool]], scale: float) -> list[tuple] | None:
     """Rows of the layout at one font scale, or None if a word finds no room.
 
@@ -171,9 +191,11 @@ def cloud_render(layout: DataFrame) -> DataFrame:
     transform = F.when(F.col("rotated"),
                        F.format_string(' transform="rotate(-90 %d %d)"', baseline_x, baseline_y)
                        ).otherwise(F.lit(""))
-    squeezed = F.when(F.greatest("width", "height") >= F.when(F.col("rotated"), HEIGHT).otherwise(WIDTH),
+    longest = F.greatest("width", "height")
+    squeezed = F.when((longest >= F.when(F.col("rotated"), HEIGHT).otherwise(WIDTH))
+                      | (F.length("word") * F.col("font_size") * GLYPH_WIDTH > longest),
                       F.format_string(' textLength="%d" lengthAdjust="spacingAndGlyphs"',
-                                      F.greatest("width", "height"))).otherwise(F.lit(""))
+                                      longest)).otherwise(F.lit(""))
     element = F.format_string(
         '<text x="%d" y="%d" font-size="%d" fill="rgb(%d,%d,%d)"%s%s>%s</text>',
         baseline_x, baseline_y, F.col("font_size"), F.col("shade"), F.col("shade"), F.col("shade"),

@@ -16,7 +16,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termdex.operators import arrival, clouds, quality, replay, scoring, tokens, uploads
+from termdex.operators import arrival, clouds, history, quality, replay, scoring, tokens, uploads
 from termdex.operators.frequencies import (cluster_by_word, document_frequency, document_presence,
                                            documents_only, global_term_frequency, label_document,
                                            term_frequency)
@@ -390,6 +390,12 @@ def replay_log(spark: SparkSession, root: str) -> DataFrame:
                               stored_counts(spark, root))
 
 
+def rebuild_history(spark: SparkSession, root: str) -> DataFrame:
+    """The words of the corpus-wide cloud as each rebuild request of the log would have drawn it."""
+    return history.rebuild_history(tables.requests(spark, root), tables.upload_lines(spark, root),
+                                   stored_counts(spark, root))
+
+
 def delete_clouds(spark: SparkSession, root: str) -> DataFrame:
     """Remove the pictures of documents named by delete requests; returns the removed rows.
 

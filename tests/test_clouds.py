@@ -1,8 +1,11 @@
 """Cloud layout invariants and the SVG picture."""
 
+import time
 import xml.etree.ElementTree as ET
 
+import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from termdex.operators.clouds import HEIGHT, WIDTH, cloud_layout, cloud_render, place_words, with_empty_clouds
@@ -26,6 +29,20 @@ def test_boxes_stay_on_canvas_and_do_not_overlap():
                 a.y + a.height <= b.y or b.y + b.height <= a.y
 
 
+@pytest.mark.parametrize("letters,words", [("x", 200), ("\u6587", 200), ("x", 101), ("x", 1)])
+def test_very_long_words_are_all_placed(letters, words):
+    rows = pd.DataFrame({"name": "doc", "word": [f"{i:03d}" + letters * 2_000 for i in range(words)],
+                         "weight": 1.0, "rank": range(1, words + 1)})
+    start = time.monotonic()
+    out = place_words(rows)
+    assert time.monotonic() - start < 5 and len(out) == words
+    taken = np.zeros((HEIGHT, WIDTH), int)
+    for r in out.itertuples():
+        assert r.x + r.width <= WIDTH and r.y + r.height <= HEIGHT and r.width and r.height
+        taken[r.y:r.y + r.height, r.x:r.x + r.width] += 1
+    assert taken.max() == 1
+
+
 def test_size_never_rises_as_weight_falls():
     out = place_words(_weights())
     sizes = list(out["font_size"])

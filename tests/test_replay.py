@@ -5,6 +5,7 @@ import random
 from collections import Counter
 
 from termdex.functions.text import MIN_WORD_LENGTH
+from termdex.operators.history import rebuild_history
 from termdex.operators.replay import replay_request_log
 from termdex.schemas import REQUESTS, TF, UPLOAD_LINES
 
@@ -65,3 +66,27 @@ def test_replay_matches_simulation(spark):
     tf = spark.createDataFrame(stored, TF)
     got = {(r.name, r.word): r.counts for r in replay_request_log(req, ln, tf).collect()}
     assert got == _simulate(requests, lines, stored)
+
+
+def test_history_matches_a_rebuild_after_each_prefix_of_the_log(spark):
+    rng = random.Random(8)
+    names, words = ["alpha", "beta", "gamma", "global", "delta"], ["data", "text", "cloud", "Data", "it", "ranks"]
+    stored = [("alpha", "stored", 2), ("alpha", "data", 1), ("delta", "text", 4)]
+    kinds = ["upload", "upload", "delete", "rebuild", "view"]
+    requests = [(rid, T0, kind, None if kind == "rebuild" else f"{rng.choice(names)}.{rng.choice(['txt', 'txt', 'md'])}",
+                 None) for rid, kind in enumerate(rng.choices(kinds, k=90), 1)]
+    # Everything is deleted before the last rebuild.
+    requests += [(rid, T0, "delete", f"{n}.txt", None) for rid, n in enumerate(names, 100)] + [(120, T0, "rebuild", None, None)]
+    lines = [(r[0], no, " ".join(rng.choices(words, k=5))) for r in requests if r[2] == "upload" for no in (1, 2)]
+    want = []
+    for rid in [r[0] for r in requests if r[2] == "rebuild"]:
+        held = _simulate([r for r in requests if r[0] < rid and r[2] != "rebuild"], lines, stored)
+        total, df = Counter(), Counter(w for _, w in held)
+        for (_, w), n in held.items():
+            total[w] += n
+        best = sorted((-total[w] / df[w], w) for w in df)[:3]
+        want += [(rid, w, -s, i + 1) for i, (s, w) in enumerate(best)]
+    got = rebuild_history(spark.createDataFrame(requests + requests[:9], REQUESTS),
+                          spark.createDataFrame(lines + lines[:5], UPLOAD_LINES), spark.createDataFrame(stored, TF), k=3)
+    assert sorted(map(tuple, got.collect())) == sorted(want)
+    assert len({r[0] for r in want}) > 10 and 120 not in {r[0] for r in want}
