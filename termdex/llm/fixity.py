@@ -7,7 +7,7 @@ compared from the top, and only ranges whose hashes differ are looked into.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termdex.session import materialize
@@ -64,7 +64,8 @@ def audit(ours: DataFrame, theirs: DataFrame) -> DataFrame:
     """Records that differ between two replicas, given by their manifests.
 
     ``problem`` is "altered", "missing" (from ``theirs``) or "extra".  Replicas
-    that agree at the top are not looked into.
+    that agree at the top are not looked into.  A record that has only moved, since one
+    before it was lost or has another length, is no damage.
     """
     left, right = (tree(materialize(m, "manifest")) for m in (ours, theirs))
     suspect = None
@@ -76,15 +77,25 @@ def audit(ours: DataFrame, theirs: DataFrame) -> DataFrame:
             a.withColumnRenamed("digest", "one").join(
                 b.withColumnRenamed("digest", "other"), ["file", "range"], "full")
             .where(~F.col("one").eqNullSafe(F.col("other"))).select("file", "range"), "suspect")
-    columns = ["file", "range", "length", "page_id", "url", "digest"]
-    a, b = (_below(x[0], suspect, 0).select(columns) for x in (left, right))
-    b = b.select("file", "range", *(F.col(c).alias(f"their_{c}") for c in columns[2:]))
-    both = a.join(b, ["file", "range"], "full").where(~F.col("digest").eqNullSafe(F.col("their_digest")))
+    a, b = (_below(x[0], suspect, 0).select(
+        "file", F.col("range").alias("offset"), "length", "page_id", "url", "digest",
+        F.struct("page_id").alias("page")) for x in (left, right))  # null ids are equal within a struct
+    # Records that both sides hold go first, wherever they lie; the rest is told apart by page.
+    same, page = ["file", "page", "digest", "copy"], ["file", "page", "copy"]
+    a, b = (x.withColumn("copy", _copy("file", "page", "digest")) for x in (a, b))
+    ours_only, theirs_only = (x.join(y.select(same), same, "left_anti").withColumn("copy", _copy("file", "page"))
+                              for x, y in ((a, b), (b, a)))
+    told = ["offset", "length", "page_id", "url"]
+    both = ours_only.join(theirs_only.select(*page, *[F.col(c).alias(f"their_{c}") for c in (*told, "digest")]),
+                          page, "full")
     problem = F.when(F.col("their_digest").isNull(), "missing").when(F.col("digest").isNull(), "extra")
-    return both.select(
-        "file", F.col("range").alias("offset"),
-        *(F.coalesce(c, f"their_{c}").alias(c) for c in ("length", "page_id", "url")),
-        problem.otherwise("altered").alias("problem"), "digest", "their_digest")
+    return both.select("file", *[F.coalesce(c, f"their_{c}").alias(c) for c in told],
+                       problem.otherwise("altered").alias("problem"), "digest", "their_digest")
+
+
+def _copy(*key: str) -> Column:
+    """Number of a record among those of its file that are equal in ``key``."""
+    return F.row_number().over(Window.partitionBy(*key).orderBy("offset"))
 
 
 def _below(nodes: DataFrame, suspect: DataFrame, level: int) -> DataFrame:

@@ -106,11 +106,17 @@ def test_chat_layouts_and_escapes(spark):
         assert row.learnt == (turns and [t for r, t in turns if r == "assistant"])
 
 
-def test_fixity_finds_planted_damage(spark):
-    pages = spark.createDataFrame([(i, f"http://x/{i}", "<p>" + "y" * i) for i in range(200)] + [(None, None, None)],
-                                  "page_id long, url string, html string")
+def test_fixity_finds_damage_of_any_length(spark):
+    rows = [(i, f"http://x/{i}", "<p>" + "y" * i) for i in range(200)]
+    rows += [(None, None, None), (None, None, "lost"), *[(300, "http://copy", "same")] * 3]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
     ours = fixity.manifest(pages, 3)
     assert fixity.audit(ours, ours).count() == 0
-    theirs = fixity.manifest(pages.withColumn("html", F.when(F.col("page_id") == 7, F.translate("html", "y", "z"))
-                                              .otherwise(F.col("html"))), 3).where("page_id is null or page_id != 9")
-    assert {(r.page_id, r.problem) for r in fixity.audit(ours, theirs).collect()} == {(7, "altered"), (9, "missing")}
+    # Made-up damage: letters changed, cut short, longer, lost, one of three copies lost, one added.
+    html = {7: "<p>" + "z" * 7, 8: "<p>", 9: "<p>" + "y" * 5_000}
+    theirs = [(i, u, html.get(i, h)) for i, u, h in rows if i != 10 and h != "lost"][:-1] + [(400, "http://new", "")]
+    found = fixity.audit(ours, fixity.manifest(spark.createDataFrame(theirs, pages.schema), 3)).collect()
+    assert sorted((r.page_id or 0, r.problem) for r in found) == [
+        (0, "missing"), (7, "altered"), (8, "altered"), (9, "altered"), (10, "missing"), (300, "missing"), (400, "extra")]
+    none = fixity.manifest(pages.limit(0), 3)
+    assert fixity.audit(none, none).count() == 0 and fixity.audit(ours, none).count() == len(rows)
