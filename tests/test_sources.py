@@ -3,6 +3,7 @@
 import os
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from termdex.operators.frequencies import cluster_by_word, label_document
@@ -10,7 +11,7 @@ from termdex.plans import database
 from termdex.plans.folders import folder_documents, list_corpus_files, read_upload_files
 from termdex.plans.index import CorpusIndex
 from termdex.schemas import TF
-from termdex.sources import jdbc
+from termdex.sources import jdbc, tables
 from termdex.sources.files import read_text_files
 
 
@@ -74,22 +75,60 @@ def test_listing_includes_empty_files(spark, scratch):
     assert len({r.path for r in listed}) == len(listed) == 13
 
 
-def test_jdbc_round_trip(spark):
-    url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true"
-    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+@pytest.fixture()
+def database_of_its_own():
+    """An in-memory database inside this process."""
+    return f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true", {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+
+
+def test_jdbc_round_trip(spark, database_of_its_own):
+    url, props = database_of_its_own
     database.init_tables(spark, url, props)
-    long_word = "w" * 5000
-    rows = [("a", "𠀀𠀁𠀂𠀃", 2), ("a", "café", 1), ("b", "cafe", 3), ("O'Brien", long_word, 1),
-            ("b", "data", 1)]
+    long_word = "w" * 40_000
+    rows = [("a", "𠀀𠀁𠀂𠀃", 2), ("a", "café", 1), ("b", "cafe", 3), ("O'Brien", long_word, 1), ("b", "data", 1)]
     tf = spark.createDataFrame(rows, TF)
     scores = {(r.name, r.word): r.tfidf for r in database.store_index(spark, tf, url, props).collect()}
     assert scores[("a", "𠀀𠀁𠀂𠀃")] == 2.0 and scores[("global", "cafe")] == 3.0
     assert scores[("O'Brien", long_word)] == 1.0
-    for points in ([], ["b"], ["A", "a", "c", "zz"]):
-        back = database.read_counts(spark, url, props, points)
-        assert sorted(back.collect()) == sorted(spark.createDataFrame(rows, TF).collect())
-    eq = jdbc.read_table(spark, url, "tf", props).where(F.col("word") == "café").count()
-    assert eq == 1
+    for pieces in (1, 3, 256):
+        assert sorted(database.read_counts(spark, url, props, pieces).collect()) == sorted(tf.collect())
+    assert spark.read.jdbc(url, "tf", properties=props).where(F.col("word") == "café").count() == 1
+
+
+def test_jdbc_writes_can_be_repeated(spark, database_of_its_own):
+    url, props = database_of_its_own
+    tf = spark.createDataFrame([("one", f"word{i}", i) for i in range(2_000)], TF)
+    # A task that ran twice leaves its rows twice.
+    for rows in (tf.union(tf), tf):
+        jdbc.store(spark, url, props, added={"tf": rows})
+        assert sorted(database.read_counts(spark, url, props).collect()) == sorted(tf.collect())
+    # One name spreads evenly over the pieces.
+    sizes = [len(p) for p in database.read_counts(spark, url, props, 8).rdd.glom().collect()]
+    assert len(sizes) == 8 and max(sizes) < 350
+
+
+def test_jdbc_tables_change_together_or_not_at_all(spark, database_of_its_own):
+    url, props = database_of_its_own
+    df = spark.createDataFrame([("data", 3)], "word string, df long")
+    jdbc.store(spark, url, props, replaced={"df": df})
+    with pytest.raises(Exception):
+        jdbc.run(spark, url, props, ["DELETE FROM df", "INSERT INTO missing VALUES (1)"])
+    assert jdbc.read_table(spark, url, "df", props).collect() == df.collect()
+    with pytest.raises(Exception):  # the key stays when rows are replaced
+        jdbc.run(spark, url, props, ["INSERT INTO df SELECT * FROM df"])
+
+
+def test_ingest_into_a_database_twice(spark, data_dir, database_of_its_own):
+    url, props = database_of_its_own
+    requests, lines = tables.requests(spark, f"{data_dir}/sf0.001"), tables.upload_lines(spark, f"{data_dir}/sf0.001")
+    empty = requests.where("kind = 'upload'").limit(1).withColumn("request_id", F.lit(-5).cast("long")).withColumn(
+        "file_path", F.lit("no-words.txt"))
+    found, stored = [], []
+    for _ in range(2):
+        found.append(sorted(database.ingest_uploads(spark, requests.union(empty), lines, url, props).collect()))
+        stored.append([sorted(jdbc.read_table(spark, url, t, props).collect()) for t in ("tf", "df", "uploads", "clouds")])
+    assert found[0] == found[1] and found[0] and stored[0] == stored[1]
+    assert "no-words" in {r.name for r in stored[0][3]}
 
 
 def test_views_take_bound_values(spark):
