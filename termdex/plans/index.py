@@ -4,6 +4,7 @@
     <root>/df/                 document frequencies (word, df)
     <root>/tfidf/              scores (name, word, tfidf)
     <root>/clouds/bucket=<k>/  pictures (name, svg), spread over hash buckets of the name
+    <root>/wordless/           names of documents without words, which no other table but the clouds holds
 
 Appending a batch overwrites only that batch's partition, so writing the same
 batch twice leaves the table unchanged.  A table that a job both reads and
@@ -27,6 +28,7 @@ from termdex.session import fresh_dir
 # Hash buckets of the clouds table; a bucket is rewritten when one of its names changes.
 CLOUD_BUCKETS = 64
 
+WORDLESS = T.StructType([T.StructField("name", T.StringType())])
 TABLES = {"tf": schemas.TF, "df": schemas.DF, "tfidf": schemas.TFIDF, "clouds": schemas.CLOUDS}
 
 
@@ -86,6 +88,7 @@ class CorpusIndex:
                     .partitionBy("bucket").parquet(self.path("clouds"))
             else:
                 empty.write.mode("overwrite").parquet(self.path(name))
+        self._empty(WORDLESS).write.mode("overwrite").parquet(self.path("wordless"))
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
@@ -101,7 +104,8 @@ class CorpusIndex:
             full = T.StructType(schema.fields + [T.StructField("bucket", T.IntegerType())])
         else:
             full = schema
-        return self.spark.read.schema(full).parquet(self.path(table)).select(*schema.fieldNames())
+        rows = self.spark.read.schema(full).parquet(self.path(table)).select(*schema.fieldNames())
+        return rows.where("name is not null") if table == "clouds" else rows
 
     def tf(self) -> DataFrame:
         return self.read("tf")
@@ -123,6 +127,22 @@ class CorpusIndex:
     def clouds(self) -> DataFrame:
         return self.read("clouds")
 
+    def wordless(self) -> DataFrame:
+        """(name): documents without words."""
+        if not path_exists(self.spark, self.path("wordless")):
+            return self._empty(WORDLESS)
+        return self.spark.read.schema(WORDLESS).parquet(self.path("wordless"))
+
+    def add_wordless(self, names: DataFrame, tf: DataFrame) -> None:
+        """Remember those of ``names`` that ``tf`` has no words of, so that a rebuild draws them too."""
+        self._put_wordless(self.wordless().union(names.select("name")).distinct().join(
+            tf.select("name").distinct(), "name", "left_anti"))
+
+    def _put_wordless(self, names: DataFrame) -> None:
+        staged, path = self._stage(names, "wordless")
+        staged.write.mode("overwrite").parquet(self.path("wordless"))
+        remove_own(self.spark, path)
+
     def views(self, prefix: str = "") -> list[str]:
         """Register the four tables as temporary views for SQL; returns the view names.
 
@@ -180,9 +200,11 @@ class CorpusIndex:
         left empty, the whole table is rewritten instead, since an overwrite
         cannot empty a partition it writes no rows to.
         """
+        gone = names.select("name").distinct()
+        if path_exists(self.spark, self.path("wordless")):
+            self._put_wordless(self.wordless().join(gone, "name", "left_anti"))
         if not path_exists(self.spark, self.path("tf")):
             return
-        gone = names.select("name").distinct()
         tf = self._tf_with_batch()
         # One small string per affected ingest batch reaches the driver.
         hit = [r.batch for r in tf.join(gone, "name", "left_semi").select("batch").distinct().collect()]
@@ -252,11 +274,20 @@ class CorpusIndex:
          .partitionBy("bucket").parquet(self.path("clouds")))
 
     def drop_clouds(self, names: DataFrame) -> None:
-        """Remove the clouds of ``names`` (column ``name``)."""
-        kept = self.read("clouds").join(names.select("name"), "name", "left_anti") \
-            .withColumn("bucket", bucket_of("name"))
-        staged, path = self._stage(kept, "clouds")
-        (staged.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        """Remove the clouds of ``names`` (column ``name``), rewriting only the buckets that hold one.
+
+        A bucket that would be left empty keeps one row without a name, since an
+        overwrite can't empty a partition it writes no rows to; reads skip that row.
+        """
+        if not path_exists(self.spark, self.path("clouds")):
+            return
+        old = self.read("clouds").withColumn("bucket", bucket_of("name"))
+        gone = names.select("name").distinct()
+        hit = old.join(gone, "name", "left_semi").select("bucket").distinct()
+        kept = old.join(hit, "bucket", "left_semi").join(gone, "name", "left_anti").select("name", "svg", "bucket")
+        marks = hit.select(F.lit(None).cast("string").alias("name"), F.lit(None).cast("string").alias("svg"), "bucket")
+        staged, path = self._stage(kept.union(marks), "clouds")
+        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("bucket").parquet(self.path("clouds")))
         remove_own(self.spark, path)
 

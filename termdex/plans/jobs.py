@@ -42,6 +42,8 @@ def ingest(index: CorpusIndex, new_tf: DataFrame, batch: str | None = None,
     added = index.tf_batch(batch)
     index.replace("df", df_merge(index.df(), added), reads_itself=True)
     scores = score_documents(added, index.df())
+    if names is not None:
+        index.add_wordless(names, added)
     if draw:
         drawn = draw_clouds(scores)
         if names is not None:
@@ -55,8 +57,8 @@ def rebuild(index: CorpusIndex, draw: bool = True, label: str = GLOBAL,
     """Recompute frequencies, every score and every cloud from the stored counts.
 
     The index keeps one row per (name, word), so one aggregate by word gives both
-    the frequencies and the totals of the pseudo-document.  ``names`` are
-    documents that may have no words; those get an empty cloud.
+    the frequencies and the totals of the pseudo-document.  Documents without
+    words get an empty cloud: those the index knows of and any among ``names``.
     """
     tf = index.tf()
     stats = materialize(word_stats(tf, distinct_names=False), "word-stats")
@@ -64,9 +66,9 @@ def rebuild(index: CorpusIndex, draw: bool = True, label: str = GLOBAL,
     index.replace("tfidf", scores_with_global(tf, stats, label))
     scores = index.tfidf()
     if draw:
-        drawn = draw_clouds(scores)
-        index.replace_clouds(drawn if names is None else
-                             with_empty_clouds(materialize(drawn, "clouds"), names))
+        if names is not None:
+            index.add_wordless(names, tf)
+        index.replace_clouds(with_empty_clouds(materialize(draw_clouds(scores), "clouds"), index.wordless()))
     return scores
 
 

@@ -260,13 +260,18 @@ def rebuild_index(spark: SparkSession, root: str, draw: bool = True) -> DataFram
 
 def ingest_then_rebuild(spark: SparkSession, root: str, draw: bool = True) -> DataFrame:
     index = _stored_index(spark, root)
-    jobs.ingest(index, new_counts(spark, root), batch="uploads", draw=False)
+    acc = materialize(accepted(spark, root), "accepted")
+    new = uploads.upload_term_frequency(uploads.document_lines(tables.upload_lines(spark, root), acc))
+    jobs.ingest(index, new, batch="uploads", draw=False, names=acc)
     return jobs.rebuild(index, draw=draw)
 
 
 def _index_with_uploads(spark: SparkSession, root: str) -> CorpusIndex:
     index = _stored_index(spark, root, with_df=False)
-    index.append_tf(new_counts(spark, root), "uploads")
+    acc = materialize(accepted(spark, root), "accepted")
+    index.append_tf(uploads.upload_term_frequency(
+        uploads.document_lines(tables.upload_lines(spark, root), acc)), "uploads")
+    index.add_wordless(acc, index.tf_batch("uploads"))
     return index
 
 
