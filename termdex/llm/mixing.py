@@ -113,43 +113,31 @@ def cycled_weights(sources: DataFrame, cycle: tuple[int, ...]) -> DataFrame:
         "source", F.element_at(F.array(*map(F.lit, cycle)), place).alias("weight"))
 
 
-def whole_at_the_end(mixed: DataFrame) -> DataFrame:
-    """``mixed`` with the words of documents taken in part given to as few documents as hold them.
+def _chosen_at_the_end(mixed: DataFrame) -> DataFrame:
+    """(source, doc_id) of documents taken in part that are taken whole, the others being left out.
 
-    In seeded order, documents are taken whole until their source's words are
-    used up.  The last one is cut only if taking or leaving it whole would miss
-    the target by more than a thousandth.
+    In seeded order, they fill up what their source's part has left, to within half a
+    document.  Only ids and sizes are ordered, of one slice of each source.
     """
+    ends = mixed.where("first_words > 0").groupBy("source", "doc_id").agg(
+        F.sum("size").alias("size"), F.sum("first_words").alias("first_words"))
     source = Window.partitionBy("source")
-    upto = F.sum("size").over(source.orderBy(F.xxhash64("doc_id", "text")).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow))
-    room = F.sum("first_words").over(source) - upto + F.col("size")
-    ends = mixed.where("first_words > 0").withColumn("_fits", F.greatest(F.lit(0), F.least("size", room)))
-    close = F.least(F.col("_fits"), F.col("size") - F.col("_fits")) * 1000 <= F.col("target")
-    ends = ends.withColumn("_fits", F.when(close, F.when(F.col("_fits") * 2 >= F.col("size"), F.col("size"))
-                                           .otherwise(0)).otherwise(F.col("_fits")))
-    whole = F.col("_fits") == F.col("size")
-    ends = ends.withColumn("repeats", F.col("repeats") + whole.cast("int")).withColumn(
-        "first_words", F.when(whole, 0).otherwise(F.col("_fits")).cast("long"))
-    return mixed.where("first_words = 0").unionByName(ends.drop("_fits"))
-
-
-def repeated(mixed: DataFrame, columns: list[str]) -> DataFrame:
-    """The mix itself: ``columns`` of each row of ``mixed``, as often as the mix takes it.
-
-    ``mixed`` is what ``mix`` returned for documents with a ``text``.  What it
-    takes in part is made up of whole documents, but for one of a small source,
-    of which a repetition holds the first words only.
+    upto = F.sum("size").over(source.orderBy(F.xxhash64("doc_id"), "doc_id"))
+    room = F.sum("first_words").over(source)
+    return materialize(ends.withColumn("left", room - upto + F.col("size") / 2).where("left >= 0").select(
+        F.col("source").alias("_source"), F.col("doc_id").alias("_doc_id")), "last-of-the-mix")
+
+
+def repeated(docs: DataFrame, weights: DataFrame, **options) -> DataFrame:
+    """The mix itself: the rows of ``docs`` (doc_id, source, text), each as often as ``mix`` takes it.
+
+    Texts stay whole: one that the mix takes in part is taken or left out.  Columns of
+    ``docs`` come back as they were, whatever their names.  ``options`` are those of ``mix``.
     """
-    mixed = whole_at_the_end(mixed)
-    words = F.split("text", r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
-    lead = F.when(F.col("text").rlike(r"^[\x20\x09-\x0D]"), 1).otherwise(0)
-    cut = F.rtrim(F.array_join(F.slice(words, F.lit(1), F.col("first_words").cast("int") + lead), ""))
-    least = F.when(F.col("first_words") > 0, 0).otherwise(1)
-    copies = mixed.where("repeats > 0 or first_words > 0").withColumn(
-        "_copy", F.explode(F.sequence(least, F.col("repeats"))))
-    out = copies.withColumn("text", F.when(F.col("_copy") == 0, cut).otherwise(F.col("text")))
-    if "n_chars" in columns:
-        out = out.withColumn("n_chars", F.when(F.col("_copy") == 0, F.length("text"))
-                             .otherwise(F.col("n_chars")).cast(mixed.schema["n_chars"].dataType))
-    return out.select(*columns)
+    rows = docs.select("doc_id", "source", word_count("text").alias("size"), F.struct("*").alias("row"))
+    mixed = mix(rows, weights, **options)
+    last = _chosen_at_the_end(mixed.drop("row"))
+    ends = mixed.where("first_words > 0")
+    ends = ends.join(last, ends.source.eqNullSafe(last._source) & ends.doc_id.eqNullSafe(last._doc_id), "left_semi")
+    every = mixed.where("repeats > 0").select("row", F.explode(F.sequence(F.lit(1), "repeats"))).select("row")
+    return every.union(ends.select("row")).select("row.*")

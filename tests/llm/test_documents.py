@@ -103,27 +103,42 @@ def test_mix_reaches_its_targets_and_limits(spark):
     assert abs(got.taken.sum() - 1.5 * got["size"].sum()) < 0.01 * got["size"].sum()
 
 
-def test_mix_repeats_rows(documents):
-    docs = documents([(i, f" a{i}  b\tc d ") for i in range(40)] + [(50, None)]).drop("size")
-    sized = docs.withColumn("size", mixing.word_count("text"))
-    mixed = mixing.mix(sized, mixing.cycled_weights(docs, (1,)), share=1.4)
-    out = mixing.repeated(mixed, docs.columns)
-    words = sum(len(WORD.findall(r.text or "")) for r in out.collect())
-    assert words == mixed.agg(F.sum("taken")).first()[0] and abs(words - 1.4 * 160) < 3
-
-
-def test_mix_keeps_texts_whole(documents):
-    docs = documents([(i, "a b c d") for i in range(20_000)]).drop("size")
-    sized = docs.withColumn("size", mixing.word_count("text"))
-    mixed = mixing.mix(sized, mixing.cycled_weights(docs, (1,)), share=0.40001)
-    out = mixing.repeated(mixed, docs.columns)
-    assert out.where("text != 'a b c d'").count() == 0 and abs(out.count() - 8_000) < 10
-
-
-def test_pipeline_mixes_half_as_much_again(spark, documents):
-    docs = documents([(i, "a b c d") for i in range(40)]).drop("size")
-    out = corpus_pipeline.mix_sources(spark, docs, "")
-    assert out.agg(F.sum(mixing.word_count("text"))).first()[0] == 240
+def test_mix_repeats_whole_rows(documents):
+    docs = documents([(i, f" a{i}  b\tc d ") for i in range(400)] + [(500, None)])
+    clashing = docs.select("*", *[F.lit(c).alias(c) for c in ("target", "taken", "repeats", "first_words", "row",
+                                                              "source_size", "_slice", "weight")])
+    out = mixing.repeated(clashing, mixing.cycled_weights(docs, (1,)), share=1.4)
+    assert out.columns == clashing.columns
+    assert set(out.where("text is not null").collect()) == set(clashing.where("text is not null").collect())
+    assert abs(out.count() - 560) <= 2
+
+
+def test_pipeline_stages(spark, documents):
+    docs = documents([(i, f"a b c d{i}") for i in range(40)])
+    assert corpus_pipeline.mix_sources(spark, docs, "").count() == 60
+    copies = documents([(1, BASE), (2, BASE + " end"), (3, "one two"), (3, "one two"), (4, None), (None, BASE)])
+    kept = corpus_pipeline.drop_copies(spark, copies, "")
+    assert kept.columns == copies.columns
+    assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 1, 3, 4]
+
+
+def test_whole_pipeline(spark, scratch):
+    # Made-up corpus: insults are toxic, shouted texts poor; ten copies of one text.
+    rng = np.random.default_rng(5)
+    def prose(n):
+        return " ".join(f"w{x}" + "." * (x % 7 == 0) for x in rng.integers(0, 300, n).tolist())
+    rows, same = [], prose(80)
+    for i in range(600):
+        text = same if i % 60 == 1 else prose(80)
+        text = text + " You vile brute. " + prose(9) if i % 6 == 0 else text.upper().replace(" ", "!! ") if i % 6 == 3 else text
+        rows.append((i, text, "en", "ab"[i % 2], len(text), "x"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long, target string")
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame([(i, int(i % 6 != 3), int(i % 6 == 0)) for i in range(600)],
+                          "doc_id long, quality int, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    found = {r.doc_id for r in corpus_pipeline.run(spark, scratch).select("doc_id").distinct().collect()}
+    clean = {i for i in range(600) if i % 3 and i % 60 != 1} | {1}
+    assert len(found - clean) <= 10 and len(found & clean) >= 0.8 * len(clean)
 
 
 def test_empty_tables(documents, scratch):
