@@ -6,7 +6,9 @@ into training sequences.  Each stage is written before the next one reads it, so
 a lost executor costs no more than the stage it worked on.
 
 ``documents`` has doc_id, text, lang, source and n_chars.  Rows with nulls go
-through every stage; a row without a doc_id is never taken for a copy.
+through every stage; a row without a doc_id is never taken for a copy.  Rows that
+share a doc_id are one document, of which the stage for copies keeps one row.
+Other columns go through unchanged until packing, whatever their names.
 """
 
 from __future__ import annotations
@@ -38,17 +40,21 @@ def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies: the one with the smallest doc_id."""
+    """One document of each group of near copies: the one with the smallest doc_id, once."""
     groups = near_copies(docs, percent=80)
     copies = groups.where(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    # Few ids repeat, so only their rows are brought together.
+    twice = materialize(groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1")
+                        .select("doc_id"), "repeated-ids")
+    left = docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    one = left.join(twice, "doc_id", "left_semi").groupBy("doc_id").agg(
+        F.min_by(F.struct(*left.columns), F.xxhash64("text")).alias("row")).select("row.*")
+    return left.join(twice, "doc_id", "left_anti").select(*docs.columns).union(one)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Half as many words again as came in, shared among the sources by weight; rows repeat as often as taken."""
-    sized = docs.withColumn("size", mixing.word_count("text"))
-    weights = mixing.cycled_weights(docs, WEIGHTS)
-    return mixing.repeated(mixing.mix(sized, weights, share=SHARE, max_epochs=MAX_EPOCHS), docs.columns)
+    return mixing.repeated(docs, mixing.cycled_weights(docs, WEIGHTS), share=SHARE, max_epochs=MAX_EPOCHS)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
