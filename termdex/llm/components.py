@@ -33,7 +33,8 @@ def components(edges: DataFrame) -> DataFrame:
 def _large_stars(edges: DataFrame) -> DataFrame:
     both = edges.select(F.col("hi").alias("u"), F.col("lo").alias("v")).union(
         edges.select("lo", "hi"))
-    least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+    # Written first, so that their size is known: hubs' neighbours need not meet in one task to learn the least.
+    least = materialize(both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m")), "least")
     return both.where("v > u").join(least, "u").select(
         F.col("v").alias("hi"), F.col("m").alias("lo")).distinct()
 

@@ -6,9 +6,10 @@
 2. Documents with equal sets form one class, so copies cost nothing further.
 3. Bands of slots are bucket keys.  Each bucket adds a star of edges from its
    smallest document, never all pairs; connected stars form a family.
-4. Within families the whole sets are compared.  A large family is cut into
-   blocks, and each pair of blocks is a task of its own.  A task returns edges
-   that connect what it found linked, at most one per document.
+4. Links are confirmed on the whole sets.  Every document of a family is first
+   compared with the family's first one.  Only documents that this leaves apart are
+   then compared with the others, in blocks, each pair of blocks being a task of its
+   own.  A task returns edges that connect what it found linked, at most one per document.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termdex.llm.components import components
@@ -108,37 +109,59 @@ def near_copies(docs: DataFrame, percent: int = 85, words: int = 5) -> DataFrame
 def _confirmed(docs: DataFrame, classes: DataFrame, families: DataFrame, percent: int,
                words: int) -> DataFrame:
     """Edges (a, b) that connect all linked documents of each family."""
-    members = classes.join(families, classes.first_id == families.id).select(
-        "id", F.col("component").alias("family"), "size")
+    members = materialize(classes.join(families, classes.first_id == families.id).select(
+        "id", F.col("component").alias("family"), "size"), "families")
     totals = members.groupBy("family").agg(F.sum("size").alias("s"), F.count("*").alias("n"))
-    blocks = F.greatest(F.ceil(F.col("s") / BLOCK_SHINGLES), F.ceil(F.col("n") / BLOCK_DOCUMENTS))
-    plan = members.join(totals.select("family", blocks.cast("int").alias("blocks")), "family")
+    members = members.join(totals.select("family", _blocks("s", "n").alias("blocks")), "family")
+    first = _compared(docs, members.withColumn(
+        "apart", (F.col("blocks") == 1) | (F.col("id") == F.col("family"))), percent, words)
+    met = first.select(F.explode(F.array("a", "b")).alias("id")).distinct().withColumn("met", F.lit(True))
+    rest = members.where("blocks > 1").join(met, "id", "left").withColumn(
+        "apart", F.col("met").isNull() & (F.col("id") != F.col("family"))).drop("met")
+    return first.union(_compared(docs, rest, percent, words))
+
+
+def _blocks(shingle_count: str, documents: str) -> Column:
+    """Blocks into which so many documents are cut, 1 at least."""
+    return F.greatest(F.ceil(F.col(shingle_count) / BLOCK_SHINGLES), F.ceil(F.col(documents) / BLOCK_DOCUMENTS),
+                      F.lit(1)).cast("int")
+
+
+def _compared(docs: DataFrame, members: DataFrame, percent: int, words: int) -> DataFrame:
+    """Edges (a, b) that connect each member marked ``apart`` with what it is linked to.
+
+    ``members`` has id, family, size, blocks and apart.  Blocks of those apart meet all
+    blocks of their family, so a text is copied once for each block it is compared with.
+    """
+    asked = members.where("apart").groupBy("family").agg(F.sum("size").alias("s"), F.count("*").alias("n")).select(
+        "family", _blocks("s", "n").alias("asking"))
+    plan = materialize(members.join(asked, "family"), "comparisons")
     # Small families share tasks; the number of those follows the number of shingles.
     small = plan.where("blocks = 1").agg(F.sum("size")).first()[0] or 0
-    bins = max(32, -(-small // BLOCK_SHINGLES))
-    mine = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    tasks = plan.withColumn("mine", mine).withColumn("other", other).select(
-        "id", "family", F.col("mine").alias("block"),
-        F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("family"), F.lit(bins)))
-        .otherwise(F.col("family")).alias("task"),
-        F.when(F.col("blocks") == 1, -1).otherwise(F.least("mine", "other")).alias("i"),
-        F.when(F.col("blocks") == 1, -1).otherwise(F.greatest("mine", "other")).alias("j"))
+    shared = F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("family"), F.lit(max(32, -(-small // BLOCK_SHINGLES)))))
+
+    def meetings(side: str, other: str, left: bool) -> DataFrame:
+        mine, met = F.pmod(F.xxhash64("id"), F.col(side)).cast("int"), F.sequence(F.lit(0), F.col(other) - 1)
+        rows = plan.where("apart") if left else plan.where("blocks > 1 or not apart")
+        rows = rows.withColumn("mine", mine).withColumn("met", F.explode(met))
+        i, j = ("mine", "met") if left else ("met", "mine")
+        return rows.select("id", "family", F.coalesce(shared, F.col("family")).alias("task"), F.col(i).alias("i"),
+                           F.col(j).alias("j"), F.lit(left).alias("left"))
+
+    tasks = meetings("asking", "blocks", True).union(meetings("blocks", "asking", False))
     rows = _texts(docs).join(tasks, F.col("doc_id") == F.col("id")).drop("id")
 
     def run(key: tuple, table: pa.Table) -> pa.Table:
         table = table.sort_by("family")
-        family = table["family"].to_numpy()
-        ids, block = table["doc_id"].to_numpy(), table["block"].to_numpy()
+        family, ids = table["family"].to_numpy(), table["doc_id"].to_numpy()
+        left = table["left"].to_numpy()
         texts, sets = table["text"].to_pylist(), []
         for a, b in slices(texts):
             sets += shingles(Words(texts[a:b]), words)
         cuts = np.flatnonzero(np.diff(family, prepend=family[0] - 1, append=family[-1] + 1))
-        i, j = key[1].as_py(), key[2].as_py()
         found: list[tuple[int, int]] = []
         for a, b in zip(cuts[:-1], cuts[1:], strict=True):
-            left = np.arange(a, b) if i == j else a + np.flatnonzero(block[a:b] == i)
-            found += _links(sets[a:b], ids[a:b], left - a, percent)
+            found += _links(sets[a:b], ids[a:b], np.flatnonzero(left[a:b]), percent)
         return pa.table([pa.array([x[0] for x in found], pa.int64()),
                          pa.array([x[1] for x in found], pa.int64())], names=["a", "b"])
 
@@ -147,21 +170,26 @@ def _confirmed(docs: DataFrame, classes: DataFrame, families: DataFrame, percent
 
 def _links(sets: list[np.ndarray], ids: np.ndarray, left: np.ndarray,
            percent: int) -> list[tuple[int, int]]:
-    """Edges of a spanning forest of the links between ``left`` and all sets."""
+    """Edges of a spanning forest of the links between ``left`` and all sets.
+
+    Sets that are connected already are not compared, nor those whose sizes differ too much.
+    """
     sizes = np.array([len(s) for s in sets])
-    starts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
     universe, at = np.unique(np.concatenate(sets), return_inverse=True)
+    parts = np.split(at, np.cumsum(sizes)[:-1])
     has = np.zeros(len(universe), bool)
     group, out = np.arange(len(sets)), []
     for x in left:
-        mine = at[starts[x]:starts[x] + sizes[x]]
-        has[mine] = True
-        shared = np.add.reduceat(has[at], starts, dtype=np.int64)
-        has[mine] = False
-        near = 100 * shared >= percent * (sizes + sizes[x] - shared)
-        for g in np.unique(group[near]):
-            if g != group[x]:
-                y = np.flatnonzero(near & (group == g))[0]
-                out.append((int(ids[x]), int(ids[y])))
-                group[group == g] = group[x]
+        close = 100 * np.minimum(sizes, sizes[x]) >= percent * np.maximum(sizes, sizes[x])
+        others = np.flatnonzero(close & (group != group[x]))
+        if not len(others):
+            continue
+        has[parts[x]] = True
+        starts = np.concatenate([[0], np.cumsum(sizes[others])[:-1]])
+        shared = np.add.reduceat(has[np.concatenate([parts[o] for o in others])], starts, dtype=np.int64)
+        has[parts[x]] = False
+        near = others[100 * shared >= percent * (sizes[others] + sizes[x] - shared)]
+        for g, y in zip(*np.unique(group[near], return_index=True), strict=True):
+            out.append((int(ids[x]), int(ids[near[y]])))
+            group[group == g] = group[x]
     return out

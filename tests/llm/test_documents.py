@@ -69,6 +69,23 @@ def test_near_copies_match_brute_force(documents):
         assert row.kept == (doc_id is None or doc_id == linked[doc_id])
 
 
+def test_large_families_match_brute_force(documents, monkeypatch):
+    monkeypatch.setattr("termdex.llm.near_copies.BLOCK_DOCUMENTS", 7)
+    rng = np.random.default_rng(9)
+    rows, words = [], [f"v{i}" for i in range(120)]
+    for i in range(90):  # a made-up text that drifts: neighbours are close, the ends are not
+        words[int(rng.integers(120))] = f"n{i}"
+        rows.append((i, " ".join(words[:120 - i % 3])))
+    sets, root = [shingles(t) for _, t in rows], list(range(90))
+    for i in range(90):
+        for j in range(i):
+            if 100 * len(sets[i] & sets[j]) >= 85 * len(sets[i] | sets[j]) and root[i] != root[j]:
+                old, new = max(root[i], root[j]), min(root[i], root[j])
+                root = [new if r == old else r for r in root]
+    assert {r.doc_id: r.component_id for r in near_copies(documents(rows)).collect()} == dict(enumerate(root))
+    assert len(set(root)) < 60
+
+
 def test_components_of_a_long_path(spark):
     edges = spark.range(0, 60).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     assert {r.component for r in components(edges).collect()} == {0}
