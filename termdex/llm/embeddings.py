@@ -20,7 +20,8 @@ from termdex.llm.components import components
 from termdex.llm.vectors import matrix, whole_vectors
 from termdex.session import materialize
 
-BLOCK = 2_000
+# Vectors of one block, and how many of them are multiplied with the other block at once.
+BLOCK, STEP = 6_000, 500
 
 
 def spherical_kmeans(sample: np.ndarray, cells: int, passes: int = 12) -> np.ndarray:
@@ -35,7 +36,7 @@ def spherical_kmeans(sample: np.ndarray, cells: int, passes: int = 12) -> np.nda
     return np.unique(centres, axis=0)
 
 
-def borders(cosine: float, centres: np.ndarray, sample: np.ndarray, spread: float = 1.5) -> np.ndarray:
+def borders(cosine: float, centres: np.ndarray, sample: np.ndarray, spread: float = 1.0) -> np.ndarray:
     """How much nearer its own centre (row) than another (column) a vector may be and still visit the other cell.
 
     Two vectors at ``cosine`` differ by a step of length sqrt(1 - cosine**2).
@@ -59,24 +60,35 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.9, sample_rows: int = 8_0
     """vec_id, n_links, component_id and kept for every row of ``vectors`` (vec_id, embedding).
 
     ``n_links`` counts the other vectors at ``cosine`` or more, in double
-    precision.  A vector that is null, zero or not finite throughout, or of
-    another length than most of the sample, links with nothing.  Ids that repeat
-    are one vector.  The centres are fitted on at most ``sample_rows`` vectors.
+    precision.  Vectors are compared with those of their own length; one that is
+    null, zero or not finite throughout links with nothing.  Ids that repeat are one
+    vector.  The centres are fitted on at most ``sample_rows`` vectors of each length.
     """
     unit = whole_vectors(vectors).withColumn(
         "n", F.sqrt(F.aggregate("v", F.lit(0.0), lambda a, x: a + x * x))).where(
         "n > 0 and n < double('Infinity')").select(
         "vec_id", F.transform("v", lambda x: x / F.col("n")).alias("v"))
     unit = materialize(unit, "vectors")
-    count = unit.count()
-    sample = [r.v for r in unit.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample_rows).collect()]
     ids = vectors.select(F.col("vec_id").cast("long"))
-    if count < 2:
-        return ids.select("vec_id", F.lit(0).cast("long").alias("n_links"),
-                          F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    lengths, times = np.unique([len(v) for v in sample], return_counts=True)
-    width = int(lengths[times.argmax()])
-    fitted = np.array([v for v in sample if len(v) == width])
+    found = unit.select("vec_id", F.lit(0).cast("long").alias("links"), F.col("vec_id").alias("root")).limit(0)
+    for width, count in unit.groupBy(F.size("v")).count().where("count > 1").collect():
+        found = found.union(_links(unit.where(F.size("v") == width), count, cosine, sample_rows, per_cell))
+    groups = components(found.select(F.col("vec_id").alias("a"), F.col("root").alias("b")))
+    links = found.groupBy("vec_id").agg(F.sum("links").alias("links"))
+    out = ids.join(links, "vec_id", "left").join(groups.withColumnRenamed("id", "vec_id"), "vec_id", "left")
+    component = F.coalesce("component", "vec_id")
+    return out.select("vec_id", F.coalesce("links", F.lit(0)).cast("long").alias("n_links"),
+                      component.alias("component_id"),
+                      F.coalesce(component == F.col("vec_id"), F.lit(True)).alias("kept"))
+
+
+def _links(unit: DataFrame, count: int, cosine: float, sample_rows: int, per_cell: int) -> DataFrame:
+    """(vec_id, links, root) from the comparisons of unit vectors of one length.
+
+    ``root`` is another vector that this one is connected to.  A vector has a row for
+    each comparison in which it has links.
+    """
+    fitted = np.array([r.v for r in unit.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample_rows).collect()])
     centres = spherical_kmeans(fitted, min(max(24, count // per_cell), 1_024, len(fitted)))
     margins = borders(cosine, centres, fitted)
 
@@ -94,7 +106,7 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.9, sample_rows: int = 8_0
                  pa.array([np.flatnonzero(x) for x in visits], pa.list_(pa.int32()))],
                 names=["vec_id", "v", "home", "visits"])
 
-    placed = materialize(unit.where(F.size("v") == width).mapInArrow(
+    placed = materialize(unit.mapInArrow(
         place, "vec_id long, v array<double>, home int, visits array<int>"), "cells")
     rows = placed.withColumn("cell", F.explode(F.concat(F.array("home"), "visits")))
     sizes = placed.select(F.explode(F.concat(F.array("home"), "visits")).alias("cell")) \
@@ -115,8 +127,9 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.9, sample_rows: int = 8_0
         visits[np.repeat(np.arange(len(ids)), lists.value_lengths().to_numpy()),
                lists.flatten().to_numpy()] = True
         left, right = np.flatnonzero(block == i), np.flatnonzero(block == j)
-        a, b = np.nonzero(x[left] @ x[right].T >= cosine)
-        a, b = left[a], right[b]
+        pairs = [np.nonzero(x[left[at:at + STEP]] @ x[right].T >= cosine) for at in range(0, max(len(left), 1), STEP)]
+        a = left[np.concatenate([p[0] + n * STEP for n, p in enumerate(pairs)])]
+        b = right[np.concatenate([p[1] for p in pairs])]
         if i == j:
             a, b = a[a < b], b[a < b]
         # Of two vectors with different homes that visit each other, only the smaller cell counts.
@@ -138,13 +151,6 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.9, sample_rows: int = 8_0
         return pa.table({"vec_id": ids[some], "links": links[some].astype(np.int64),
                          "root": root[some]})
 
-    found = materialize(tasks.select("cell", "i", "j", "block", "vec_id", "v", "home", "visits")
-                        .groupBy("cell", "i", "j").applyInArrow(
-                            compare, "vec_id long, links long, root long"), "links")
-    groups = components(found.select(F.col("vec_id").alias("a"), F.col("root").alias("b")))
-    links = found.groupBy("vec_id").agg(F.sum("links").alias("links"))
-    out = ids.join(links, "vec_id", "left").join(groups.withColumnRenamed("id", "vec_id"), "vec_id", "left")
-    component = F.coalesce("component", "vec_id")
-    return out.select("vec_id", F.coalesce("links", F.lit(0)).cast("long").alias("n_links"),
-                      component.alias("component_id"),
-                      F.coalesce(component == F.col("vec_id"), F.lit(True)).alias("kept"))
+    return materialize(tasks.select("cell", "i", "j", "block", "vec_id", "v", "home", "visits")
+                       .groupBy("cell", "i", "j").applyInArrow(
+                           compare, "vec_id long, links long, root long"), "links")

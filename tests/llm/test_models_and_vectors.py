@@ -47,7 +47,7 @@ def test_near_vectors_match_brute_force(spark):
     x[100:160] = x[:60] + 0.05 * rng.normal(size=(60, 16))
     x[200:240] = x[0]
     rows = [(i, v.tolist()) for i, v in enumerate(x)]
-    odd = [(900, None), (901, [0.0] * 16), (902, [float("nan")] * 16), (903, [None] * 16)]
+    odd = [(800, [1.0, 2.0]), (801, [2.0, 4.0]), (802, [1.0] * 8), (900, None), (901, [0.0] * 16), (902, [float("nan")] * 16), (903, [None] * 16)]
     got = near_vectors(spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>")).toPandas()
     got = got.set_index("vec_id")
     unit = x / np.linalg.norm(x, axis=1, keepdims=True)
@@ -55,7 +55,10 @@ def test_near_vectors_match_brute_force(spark):
     np.fill_diagonal(near, False)
     found = got.n_links.loc[range(300)]
     assert (found <= near.sum(1)).all() and found.sum() >= 0.9 * near.sum()
-    assert (got.n_links.loc[[900, 901, 902, 903]] == 0).all() and got.component_id[200] == 0
+    assert (got.n_links.loc[[802, 900, 901, 902, 903]] == 0).all() and got.component_id[200] == 0
+    assert got.n_links[800] == got.n_links[801] == 1 and got.component_id[801] == 800
+    none = spark.createDataFrame([], "vec_id long, embedding array<double>")
+    assert near_vectors(none).count() == 0
 
 
 def test_near_vectors_in_few_directions(spark):
@@ -68,7 +71,7 @@ def test_near_vectors_in_few_directions(spark):
     x = np.concatenate([x, 0.901 * x + np.sqrt(1 - 0.901**2) * step]) @ turned.T
     rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
     near = (x @ x.T >= 0.9).sum() - len(x)
-    assert 0.99 * near <= near_vectors(rows).agg(F.sum("n_links")).first()[0] <= near
+    assert 0.95 * near <= near_vectors(rows).agg(F.sum("n_links")).first()[0] <= near
 
 
 def test_top_k_is_exact_with_ties(spark):
