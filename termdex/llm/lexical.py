@@ -31,7 +31,7 @@ from termdex.session import fresh_dir, materialize
 
 SEPARATOR = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 # Places in each row of a sketch for every distinct term, before rounding up to a power of two.
-PLACES = 24
+PLACES = 80
 # A sketch keeps frequencies up to this one, which stands for itself and all above.
 MOST = 255
 # Queries, and characters of them, handled at once.
@@ -172,7 +172,7 @@ def _bounded(index: DataFrame, block: Queries, least: np.ndarray, best: int | No
             ids, n, widths = (batch[c].to_numpy() for c in ("doc_id", "n", "width"))
             for width in np.unique(widths).tolist():
                 alike = np.flatnonzero(widths == width)
-                step = max(1, CELLS // (len(block.terms) + width))
+                step = max(1, CELLS // (len(block.terms) + width // 4))
                 for some in np.split(alike, range(step, len(alike), step)):
                     found = bounds(width, [at[i] for i in some], [values[i] for i in some], n[some])
                     if best is None:
