@@ -2,11 +2,13 @@
 
 Requests and uploaded lines arrive as two streams (for instance new Parquet
 files in two folders).  They are unioned into one stream and handled by
-``foreachBatch``.  Each micro-batch:
+``foreachBatch``.  Rows that repeat, in one batch or a later one, are dropped
+before, by keys in Spark's state store, so a batch need not read earlier ones to
+know what is new.  Each micro-batch:
 
-1. records its requests, the keys of its lines and the word counts of the
-   lines not seen in earlier batches, each under ``batch=<id>`` in a state
-   folder, overwriting that partition so a replayed batch changes nothing;
+1. records its requests, the uploads its lines belong to and the word counts of
+   the lines, each under ``batch=<id>`` in a state folder, overwriting that
+   partition so a replayed batch changes nothing;
 2. recomputes which uploads are accepted from every request seen so far (a
    name goes to its smallest request id, however requests were batched) and
    sums the per-batch counts of those uploads into documents;
@@ -17,10 +19,9 @@ files in two folders).  They are unioned into one stream and handled by
    changed upload's id range on, the reject report and the clouds of the
    touched documents.
 
-Progress lives in the stream checkpoint and state lives in tables, where
-deletes and rebuilds can reach it; nothing is kept in the state store, so the
-results do not depend on batch boundaries, replays, lines arriving before
-their request, or restarts.  Line counts are read only for the touched
+Progress and the keys seen live in the stream checkpoint; everything else lives in
+tables, where deletes and rebuilds can reach it.  The results do not depend on
+batch boundaries, replays, lines arriving before their request, or restarts.  Line counts are read only for the touched
 buckets and scores only for the id ranges that can change; the accepted set
 (one row per upload) and the frequencies (one row per word) are recomputed
 per batch.
@@ -57,8 +58,7 @@ ARRIVAL = T.StructType([
     T.StructField("line", T.StringType()),
 ])
 
-LINE_KEYS = T.StructType([T.StructField("upload_id", T.LongType()),
-                          T.StructField("line_no", T.LongType())])
+LINE_UPLOADS = T.StructType([T.StructField("upload_id", T.LongType())])
 
 LINE_COUNTS = T.StructType([T.StructField("upload_id", T.LongType()),
                             T.StructField("word", T.StringType()),
@@ -71,6 +71,9 @@ CLOUD_UPDATES = T.StructType([T.StructField("name", T.StringType()),
                               T.StructField("words", T.LongType()),
                               T.StructField("batch", T.LongType())])
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 # Hash buckets of names (documents) and of upload ids in the stream state.
 STATE_BUCKETS = 64
 # Upload ids per partition of the stored arrival scores.
@@ -95,7 +98,9 @@ def table_stream(spark: SparkSession, folder: str, schema: T.StructType, glob: s
 
 
 def arrivals(requests: DataFrame, lines: DataFrame) -> DataFrame:
-    """Both streams as one, in the :data:`ARRIVAL` layout."""
+    """Both streams as one, in the :data:`ARRIVAL` layout, every request and line once."""
+    requests = requests.dropDuplicates(["request_id"])
+    lines = lines.dropDuplicates(["upload_id", "line_no"])
     r = requests.select(F.lit("request").alias("source"), "request_id", "at", "kind", "file_path",
                         "size_bytes", F.lit(None).cast("long").alias("upload_id"),
                         F.lit(None).cast("long").alias("line_no"),
@@ -145,18 +150,9 @@ class UploadStreamJob:
     # step 1
     def _record(self, batch: DataFrame, batch_id: int) -> None:
         reqs = batch.where(F.col("source") == "request").select(*schemas.REQUESTS.fieldNames())
-        reqs = reqs.dropDuplicates(["request_id"])
-        if path_exists(self.spark, self._part("requests")):
-            earlier = self._read("requests", schemas.REQUESTS, batch_id - 1)
-            reqs = reqs.join(earlier.select("request_id"), "request_id", "left_anti")
         self._write(reqs, "requests", batch_id)
-        lines = (batch.where(F.col("source") == "line").select("upload_id", "line_no", "line")
-                 .dropDuplicates(["upload_id", "line_no"]))
-        keys = self._part("line_keys")
-        if path_exists(self.spark, keys):
-            earlier = self._read("line_keys", LINE_KEYS, batch_id - 1)
-            lines = lines.join(earlier, ["upload_id", "line_no"], "left_anti")
-        self._write(lines.select("upload_id", "line_no"), "line_keys", batch_id)
+        lines = batch.where(F.col("source") == "line").select("upload_id", "line_no", "line")
+        self._write(lines.select("upload_id").distinct(), "line_uploads", batch_id)
         counts = (lines.where(F.col("line").isNotNull())
                   .select("upload_id", F.explode(tokens("line")).alias("word"))
                   .groupBy("upload_id", "word").agg(F.count(F.lit(1)).alias("counts"))
@@ -175,7 +171,7 @@ class UploadStreamJob:
                .select("request_id", "name", _bucket("name", self.buckets).alias("nbucket")))
         # An upload changes with its request or with further lines, so a replayed batch finds the same ones.
         arrived = (self._read("requests", schemas.REQUESTS, batch_id, batch_id).select("request_id")
-                   .union(self._read("line_keys", LINE_KEYS, batch_id, batch_id).select("upload_id")))
+                   .union(self._read("line_uploads", LINE_UPLOADS, batch_id, batch_id)))
         changed = materialize(acc.join(arrived, "request_id", "left_semi"), "stream-changed")
         first_changed = changed.agg(F.min("request_id")).first()[0]
         # At most `buckets` small integers reach the driver.
@@ -334,7 +330,13 @@ def run_upload_stream(spark: SparkSession, requests: DataFrame, lines: DataFrame
     writer = (arrivals(requests, lines).writeStream.foreachBatch(job.handle)
               .option("checkpointLocation", checkpoint or f"{index.root}/_stream_checkpoint"))
     writer = writer.trigger(availableNow=True) if available_now else writer
-    job.query = writer.start()
+    # One key is kept for every line ever seen, so the keys go to disk rather than to memory.
+    before = spark.conf.get(STATE_STORE, None)
+    spark.conf.set(STATE_STORE, ON_DISK)
+    try:
+        job.query = writer.start()
+    finally:
+        spark.conf.set(STATE_STORE, before) if before else spark.conf.unset(STATE_STORE)
     if available_now:
         job.query.awaitTermination()
     return job
