@@ -149,7 +149,8 @@ def _compared(docs: DataFrame, members: DataFrame, percent: int, words: int) ->
                            F.col(j).alias("j"), F.lit(left).alias("left"))
 
     tasks = meetings("asking", "blocks", True).union(meetings("blocks", "asking", False))
-    rows = _texts(docs).join(tasks, F.col("doc_id") == F.col("id")).drop("id")
+    # The comparisons grow with the corpus, so they are not to be broadcast at any size.
+    rows = _texts(docs).hint("merge").join(tasks, F.col("doc_id") == F.col("id")).drop("id")
 
     def run(key: tuple, table: pa.Table) -> pa.Table:
         table = table.sort_by("family")
