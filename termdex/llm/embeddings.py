@@ -9,6 +9,7 @@ task returns counts and connecting edges, not pairs.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,7 +29,7 @@ def spherical_kmeans(sample: np.ndarray, cells: int, passes: int = 12) -> np.nda
     """Unit centres of ``cells`` groups of unit vectors; a group that runs empty keeps its centre."""
     centres = sample[:: max(1, len(sample) // cells)][:cells].copy()
     for _ in range(passes):
-        nearest = (sample @ centres.T).argmax(1)
+        nearest = np.concatenate([(sample[at:at + STEP] @ centres.T).argmax(1) for at in range(0, len(sample), STEP)])
         sums = np.zeros_like(centres)
         np.add.at(sums, nearest, sample)
         length = np.linalg.norm(sums, axis=1, keepdims=True)
@@ -36,23 +37,40 @@ def spherical_kmeans(sample: np.ndarray, cells: int, passes: int = 12) -> np.nda
     return np.unique(centres, axis=0)
 
 
-def borders(cosine: float, centres: np.ndarray, sample: np.ndarray, spread: float = 1.0) -> np.ndarray:
-    """How much nearer its own centre (row) than another (column) a vector may be and still visit the other cell.
+def steps_across(cosine: float, centres: np.ndarray, sample: np.ndarray, spread: float = 1.0) -> list[np.ndarray]:
+    """Centres on two scales; their distance on either is how far a step goes across the border between them.
 
     Two vectors at ``cosine`` differ by a step of length sqrt(1 - cosine**2).
     Steps are taken to go where the ``sample`` varies, since vectors may lie in
     far fewer directions than they have dimensions.  The part of a step that
     falls across a border is at least that of steps in all directions alike.
     """
-    def squares(products: np.ndarray) -> np.ndarray:
-        own = np.diag(products)
-        return np.maximum(own[:, None] + own - 2 * products, 0)
-
     varied = sample - sample.mean(0)
-    along = varied @ centres.T
-    total = max(float((varied**2).sum()), 1e-9)
-    across = np.maximum(squares(along.T @ along) / total, squares(centres @ centres.T) / sample.shape[1])
-    return spread * np.sqrt((1 - cosine**2) * across)
+    share, axes = np.linalg.eigh(varied.T @ varied / max(float((varied**2).sum()), 1e-9))
+    step = spread * np.sqrt(1 - cosine**2)
+    return [step * centres @ axes * np.sqrt(np.maximum(share, 0)), step * centres / np.sqrt(sample.shape[1])]
+
+
+def margins(scales: list[np.ndarray], home: np.ndarray) -> np.ndarray:
+    """How much nearer its ``home`` than each other centre a vector may be and still visit the other cell."""
+    squares = [(c[home]**2).sum(1)[:, None] + (c**2).sum(1) - 2 * c[home] @ c.T for c in scales]
+    return np.sqrt(np.maximum(np.maximum(*squares), 0))
+
+
+def joined(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The root of every row once rows ``a`` and ``b`` are linked pairwise; rows of one group share a root."""
+    a, b = root[a], root[b]
+    apart = a != b
+    a, b = a[apart], b[apart]
+    up = np.arange(len(root))
+    while len(a):
+        before = up.copy()
+        least = np.minimum(up[a], up[b])
+        np.minimum.at(up, a, least)
+        np.minimum.at(up, b, least)
+        if (before == up).all():
+            break
+    return up[root]
 
 
 def near_vectors(vectors: DataFrame, cosine: float = 0.9, sample_rows: int = 8_000,
@@ -62,7 +80,9 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.9, sample_rows: int = 8_0
     ``n_links`` counts the other vectors at ``cosine`` or more, in double
     precision.  Vectors are compared with those of their own length; one that is
     null, zero or not finite throughout links with nothing.  Ids that repeat are one
-    vector.  The centres are fitted on at most ``sample_rows`` vectors of each length.
+    vector.  The centres are fitted on at most ``sample_rows`` vectors of each length, or
+    eight a cell.  Cells hold ``per_cell`` vectors on average up to a million vectors; beyond,
+    their number and size both grow with the square root of the vectors.
     """
     unit = whole_vectors(vectors).withColumn(
         "n", F.sqrt(F.aggregate("v", F.lit(0.0), lambda a, x: a + x * x))).where(
@@ -88,23 +108,24 @@ def _links(unit: DataFrame, count: int, cosine: float, sample_rows: int, per_cel
     ``root`` is another vector that this one is connected to.  A vector has a row for
     each comparison in which it has links.
     """
-    fitted = np.array([r.v for r in unit.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample_rows).collect()])
-    centres = spherical_kmeans(fitted, min(max(24, count // per_cell), 1_024, len(fitted)))
-    margins = borders(cosine, centres, fitted)
+    cells = max(24, min(count // per_cell, math.isqrt(count)))
+    fitted = np.array([r.v for r in unit.orderBy(F.xxhash64("vec_id"), "vec_id").limit(
+        max(sample_rows, 8 * cells)).collect()])
+    centres = spherical_kmeans(fitted, min(cells, len(fitted)))
+    scales = steps_across(cosine, centres, fitted)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            near = matrix(pa.chunked_array([batch["v"]])) @ centres.T if len(batch) else None
-            if near is None:
-                continue
-            home = near.argmax(1)
-            gap = near[np.arange(len(home)), home][:, None] - near
-            visits = gap <= margins[home]
-            visits[np.arange(len(home)), home] = False
-            yield pa.RecordBatch.from_arrays(
-                [batch["vec_id"], batch["v"], pa.array(home, pa.int32()),
-                 pa.array([np.flatnonzero(x) for x in visits], pa.list_(pa.int32()))],
-                names=["vec_id", "v", "home", "visits"])
+            for at in range(0, len(batch), STEP):
+                part = batch.slice(at, STEP)
+                near = matrix(pa.chunked_array([part["v"]])) @ centres.T
+                home, rows = near.argmax(1), np.arange(len(near))
+                visits = near[rows, home][:, None] - near <= margins(scales, home)
+                visits[rows, home] = False
+                yield pa.RecordBatch.from_arrays(
+                    [part["vec_id"], part["v"], pa.array(home, pa.int32()),
+                     pa.array([np.flatnonzero(x) for x in visits], pa.list_(pa.int32()))],
+                    names=["vec_id", "v", "home", "visits"])
 
     placed = materialize(unit.mapInArrow(
         place, "vec_id long, v array<double>, home int, visits array<int>"), "cells")
@@ -112,44 +133,38 @@ def _links(unit: DataFrame, count: int, cosine: float, sample_rows: int, per_cel
     sizes = placed.select(F.explode(F.concat(F.array("home"), "visits")).alias("cell")) \
         .groupBy("cell").count()
     blocks = sizes.select("cell", F.ceil(F.col("count") / BLOCK).cast("int").alias("blocks"))
-    tasks = rows.join(F.broadcast(blocks), "cell").withColumn(  # one row per cell, 1,024 at most
+    tasks = rows.join(F.broadcast(blocks), "cell").withColumn(  # one row per cell
         "block", F.pmod(F.xxhash64("vec_id"), F.col("blocks")).cast("int")).withColumn(
         "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).withColumn(
         "i", F.least("block", "other")).withColumn("j", F.greatest("block", "other"))
-    cells = len(centres)
 
     def compare(key: tuple, table: pa.Table) -> pa.Table:
         cell, i, j = (k.as_py() for k in key)
         x, ids = matrix(table["v"]), table["vec_id"].to_numpy()
         home, block = table["home"].to_numpy(), table["block"].to_numpy()
-        visits = np.zeros((len(ids), cells), bool)
         lists = table["visits"].combine_chunks()
-        visits[np.repeat(np.arange(len(ids)), lists.value_lengths().to_numpy()),
-               lists.flatten().to_numpy()] = True
+        visits = np.repeat(np.arange(len(ids)), lists.value_lengths().to_numpy()) * len(centres) \
+            + lists.flatten().to_numpy()
         left, right = np.flatnonzero(block == i), np.flatnonzero(block == j)
-        pairs = [np.nonzero(x[left[at:at + STEP]] @ x[right].T >= cosine) for at in range(0, max(len(left), 1), STEP)]
-        a = left[np.concatenate([p[0] + n * STEP for n, p in enumerate(pairs)])]
-        b = right[np.concatenate([p[1] for p in pairs])]
-        if i == j:
-            a, b = a[a < b], b[a < b]
-        # Of two vectors with different homes that visit each other, only the smaller cell counts.
-        one_home = (home[a] == cell) | (home[b] == cell)
-        elsewhere = np.where(home[a] == cell, home[b], home[a])
-        resident = np.where(home[a] == cell, a, b)
-        twice = (elsewhere < cell) & visits[resident, elsewhere]
-        a, b = a[one_home & ~twice], b[one_home & ~twice]
-        links = np.bincount(a, minlength=len(ids)) + np.bincount(b, minlength=len(ids))
-        root = ids.copy()
-        while True:
-            least = np.minimum(root[a], root[b])
-            before = root.copy()
-            np.minimum.at(root, a, least)
-            np.minimum.at(root, b, least)
-            if (before == root).all():
-                break
+        others = x[right].T
+        links, root = np.zeros(len(ids), np.int64), np.arange(len(ids))
+        for at in range(0, len(left), STEP):
+            a, b = np.nonzero(x[left[at:at + STEP]] @ others >= cosine)
+            a, b = left[a + at], right[b]
+            # Of two vectors with different homes that visit each other, only the smaller cell counts.
+            counts = (home[a] == cell) | (home[b] == cell)
+            if i == j:
+                counts &= a < b
+            a, b = a[counts], b[counts]
+            elsewhere = np.where(home[a] == cell, home[b], home[a])
+            resident = np.where(home[a] == cell, a, b)
+            once = elsewhere >= cell
+            once[~once] = ~np.isin(resident[~once] * len(centres) + elsewhere[~once], visits)
+            a, b = a[once], b[once]
+            links += np.bincount(a, minlength=len(ids)) + np.bincount(b, minlength=len(ids))
+            root = joined(root, a, b)
         some = links > 0
-        return pa.table({"vec_id": ids[some], "links": links[some].astype(np.int64),
-                         "root": root[some]})
+        return pa.table({"vec_id": ids[some], "links": links[some], "root": ids[root[some]]})
 
     return materialize(tasks.select("cell", "i", "j", "block", "vec_id", "v", "home", "visits")
                        .groupBy("cell", "i", "j").applyInArrow(

@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from termdex.llm import chat, fixity
-from termdex.llm.embeddings import near_vectors
+from termdex.llm.embeddings import joined, near_vectors
 from termdex.llm.quality import fit_quality, quality
 from termdex.llm.top_k import top_k
 from termdex.llm.toxicity import fit_toxicity, toxicity
@@ -61,6 +61,13 @@ def test_near_vectors_match_brute_force(spark):
     assert near_vectors(none).count() == 0
 
 
+def test_rows_linked_in_turns_share_a_root():
+    root = np.arange(7)
+    for a, b in (([1, 5], [2, 6]), ([], []), ([2, 3, 2], [3, 4, 3]), ([6], [4])):
+        root = joined(root, np.array(a, int), np.array(b, int))
+    assert root[0] == 0 and len(set(root[1:])) == 1
+
+
 def test_near_vectors_in_few_directions(spark):
     rng = np.random.default_rng(6)
     x, step = rng.normal(size=(2, 600, 16))
