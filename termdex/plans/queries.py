@@ -16,7 +16,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termdex.operators import arrival, clouds, history, quality, replay, scoring, tokens, uploads
+from termdex.operators import (arrival, clouds, history, phrases, quality, replay, scoring, search, themes, tokens,
+                               uploads)
 from termdex.operators.frequencies import (cluster_by_word, document_frequency, document_presence,
                                            documents_only, global_term_frequency, label_document,
                                            term_frequency)
@@ -313,6 +314,30 @@ def monthly_clouds(spark: SparkSession, root: str, draw: bool = True) -> DataFra
     return scoring.top_terms(scores).withColumnRenamed("name", "month")
 
 
+def phrase_clouds(spark: SparkSession, root: str, draw: bool = True) -> DataFrame:
+    """The 200 best two-word phrases of every new document and of all of them, with a cloud per name."""
+    lines = materialize(new_document_lines(spark, root), "new-lines")
+    counts = materialize(term_frequency(phrases.line_phrases(lines)), "phrase-counts")
+    top = materialize(scoring.top_terms(scoring.tfidf_batch(counts, distinct_names=False)), "top-phrases")
+    if draw:
+        CorpusIndex.create(spark).put_clouds(jobs.draw_clouds(top))
+    return top.withColumnRenamed("word", "phrase")
+
+
+def theme_clouds(spark: SparkSession, root: str, draw: bool = True) -> DataFrame:
+    """Documents of the index by theme: each theme's size and 200 best words, with a cloud per theme."""
+    tf = stored_counts(spark, root).unionByName(new_counts(spark, root)).groupBy("name", "word").agg(
+        F.sum("counts").alias("counts"))
+    tf = materialize(tf, "counts")
+    groups = materialize(themes.document_themes(tf), "themes").withColumnRenamed("theme", "group")
+    scores = scoring.group_scores(tf, groups, document_frequency(tf, distinct_names=False))
+    top = materialize(scoring.top_terms(scores), "theme-words")
+    if draw:
+        CorpusIndex.create(spark).put_clouds(jobs.draw_clouds(top))
+    sizes = groups.groupBy(F.col("group").alias("name")).agg(F.count(F.lit(1)).alias("documents"))
+    return top.join(sizes, "name").select(F.col("name").alias("theme"), "documents", "word", "tfidf", "rank")
+
+
 def clear_corpus(spark: SparkSession, root: str) -> DataFrame:
     index = _stored_index(spark, root)
     listed = (tables.cloud_files(spark, root).where(F.col("file_name").endswith(".png"))
@@ -372,6 +397,12 @@ def documents_arrival_scores(spark: SparkSession, root: str) -> DataFrame:
     return arrival.tfidf_at_arrival(corpus_counts_with_seq(spark, root))
 
 
+def search_documents(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The ten documents that score highest for the words of each search text of the benchmark table."""
+    docs = tokens.spread(tables.read_table(spark, root, "documents"))
+    return search.search(docs, tables.read_table(spark, root, "benchmark"), k)
+
+
 def ingest_corpus(spark: SparkSession, stored_docs: DataFrame, new_docs: DataFrame,
                   draw: bool = False) -> DataFrame:
     """Index ``stored_docs`` (name, text) with exact frequencies, then ingest ``new_docs`` as one batch."""

@@ -4,7 +4,7 @@ A tables folder holds one Parquet file or folder per table, named
 ``<table>.parquet``: the request log ``requests``, the uploaded lines
 ``upload_lines``, the stored counts ``term_counts``, the stored document
 frequencies ``df_snapshot``, the picture listing ``cloud_files`` and, for
-corpora kept as rows, ``documents``.  Only the columns the jobs use are read,
+corpora kept as rows, ``documents`` and the search texts ``benchmark``.  Only the columns the jobs use are read,
 so Parquet scans prune everything else.
 """
 
@@ -20,6 +20,7 @@ COLUMNS = {
     "df_snapshot": ["word", "df"],
     "cloud_files": ["file_name", "size_bytes", "modified_at"],
     "documents": ["doc_id", "text"],
+    "benchmark": ["item_id", "text"],
 }
 
 

@@ -7,7 +7,7 @@ import math
 import duckdb
 import pandas as pd
 
-TABLES = ["requests", "upload_lines", "term_counts", "df_snapshot", "cloud_files", "documents"]
+TABLES = ["requests", "upload_lines", "term_counts", "df_snapshot", "cloud_files", "documents", "benchmark"]
 
 
 def duck(root: str, sql: str) -> pd.DataFrame:

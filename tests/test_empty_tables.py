@@ -7,7 +7,7 @@ import pytest
 
 from termdex.plans import queries as q
 
-TABLES = ["requests", "upload_lines", "term_counts", "df_snapshot", "cloud_files", "documents"]
+TABLES = ["requests", "upload_lines", "term_counts", "df_snapshot", "cloud_files", "documents", "benchmark"]
 
 QUERIES = [
     q.tokenize, q.min_length_filter, q.term_frequency_of_uploads, q.document_presence_of_uploads,
@@ -22,6 +22,7 @@ QUERIES = [
     q.documents_top_terms, q.documents_tfidf, q.documents_arrival_scores, q.df_quantiles,
     q.stacked_frequencies, q.clustered_counts, q.labelled_totals, q.scores_through_sql,
     q.stream_term_counts, q.replace_documents, q.monthly_clouds, q.stream_cloud_updates,
+    q.phrase_clouds, q.theme_clouds, q.search_documents,
 ]
 
 
