@@ -5,6 +5,7 @@
     <root>/tfidf/              scores (name, word, tfidf)
     <root>/clouds/bucket=<k>/  pictures (name, svg), spread over hash buckets of the name
     <root>/wordless/           names of documents without words, which no other table but the clouds holds
+    <root>/names/              names of the documents that a stream started from, one row each
 
 Appending a batch overwrites only that batch's partition, so writing the same
 batch twice leaves the table unchanged.  A table that a job both reads and
@@ -28,7 +29,7 @@ from termdex.session import fresh_dir
 # Hash buckets of the clouds table; a bucket is rewritten when one of its names changes.
 CLOUD_BUCKETS = 64
 
-WORDLESS = T.StructType([T.StructField("name", T.StringType())])
+NAMES = T.StructType([T.StructField("name", T.StringType())])
 TABLES = {"tf": schemas.TF, "df": schemas.DF, "tfidf": schemas.TFIDF, "clouds": schemas.CLOUDS}
 
 
@@ -88,7 +89,8 @@ class CorpusIndex:
                     .partitionBy("bucket").parquet(self.path("clouds"))
             else:
                 empty.write.mode("overwrite").parquet(self.path(name))
-        self._empty(WORDLESS).write.mode("overwrite").parquet(self.path("wordless"))
+        for name in ("wordless", "names"):
+            self._empty(NAMES).write.mode("overwrite").parquet(self.path(name))
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
@@ -127,20 +129,31 @@ class CorpusIndex:
     def clouds(self) -> DataFrame:
         return self.read("clouds")
 
+    def _read_names(self, table: str) -> DataFrame:
+        if not path_exists(self.spark, self.path(table)):
+            return self._empty(NAMES)
+        return self.spark.read.schema(NAMES).parquet(self.path(table))
+
     def wordless(self) -> DataFrame:
         """(name): documents without words."""
-        if not path_exists(self.spark, self.path("wordless")):
-            return self._empty(WORDLESS)
-        return self.spark.read.schema(WORDLESS).parquet(self.path("wordless"))
+        return self._read_names("wordless")
+
+    def names(self) -> DataFrame:
+        """(name): the names last given to :meth:`keep_names`, without those deleted since."""
+        return self._read_names("names")
+
+    def keep_names(self, names: DataFrame) -> None:
+        """Store ``names`` apart, so that looking them up need not read the counts."""
+        self._put_names("names", names.select("name").distinct())
 
     def add_wordless(self, names: DataFrame, tf: DataFrame) -> None:
         """Remember those of ``names`` that ``tf`` has no words of, so that a rebuild draws them too."""
-        self._put_wordless(self.wordless().union(names.select("name")).distinct().join(
+        self._put_names("wordless", self.wordless().union(names.select("name")).distinct().join(
             tf.select("name").distinct(), "name", "left_anti"))
 
-    def _put_wordless(self, names: DataFrame) -> None:
-        staged, path = self._stage(names, "wordless")
-        staged.write.mode("overwrite").parquet(self.path("wordless"))
+    def _put_names(self, table: str, names: DataFrame) -> None:
+        staged, path = self._stage(names, table)
+        staged.write.mode("overwrite").parquet(self.path(table))
         remove_own(self.spark, path)
 
     def views(self, prefix: str = "") -> list[str]:
@@ -201,8 +214,9 @@ class CorpusIndex:
         cannot empty a partition it writes no rows to.
         """
         gone = names.select("name").distinct()
-        if path_exists(self.spark, self.path("wordless")):
-            self._put_wordless(self.wordless().join(gone, "name", "left_anti"))
+        for table in ("wordless", "names"):
+            if path_exists(self.spark, self.path(table)):
+                self._put_names(table, self._read_names(table).join(gone, "name", "left_anti"))
         if not path_exists(self.spark, self.path("tf")):
             return
         tf = self._tf_with_batch()

@@ -165,7 +165,7 @@ class UploadStreamJob:
     def _refresh(self, batch_id: int) -> None:
         spark, index = self.spark, self.index
         reqs = self._read("requests", schemas.REQUESTS, batch_id)
-        status = uploads.reject_duplicates(reqs, index.tf_batch("imported"), self.label)
+        status = uploads.reject_duplicates(reqs, index.names(), self.label)
         index.report("stream_uploads", status)
         acc = (index.read_report("stream_uploads").where(F.col("status") == "accepted")
                .select("request_id", "name", _bucket("name", self.buckets).alias("nbucket")))
@@ -318,6 +318,8 @@ def run_upload_stream(spark: SparkSession, requests: DataFrame, lines: DataFrame
         index = import_tables(spark, stored_tf, None)
     elif stored_tf is not None:
         index.append_tf(stored_tf, "imported")
+    if stored_tf is not None or not path_exists(spark, index.path("names")):
+        index.keep_names(index.tf_batch("imported"))
     base_path = f"{index.root}/_base_df"
     if not path_exists(spark, base_path):
         base = stored_df.select(F.col("word").cast("string").alias("word"),

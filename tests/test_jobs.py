@@ -37,13 +37,15 @@ def test_jobs_keep_counts_frequencies_and_clouds_current(spark):
     assert index.clouds().where(F.col("svg") == EMPTY).count() == 2
     assert ("global", "data", 3.0) in {tuple(r) for r in index.tfidf().collect()}
 
+    index.keep_names(index.tf())
     jobs.delete(index, spark.createDataFrame([("a",), ("void",), ("unknown",)], "name string"))
+    assert [r.name for r in index.names().collect()] == ["b"]
     assert dict(index.df().collect()) == {"data": 1}
     assert words_drawn(index) == {"b": ["data"], "blank": [], "global": ["data", "text"]}
     jobs.rebuild(index)
     assert words_drawn(index) == {"b": ["data"], "blank": [], "global": ["data"]}
     assert {r.row_count for r in jobs.clear(index).collect()} == {0}
-    assert index.wordless().count() == 0
+    assert index.wordless().count() == 0 and index.names().count() == 0
 
 
 def test_upload_job_stores_its_report_and_clouds(spark, data_dir):
