@@ -16,8 +16,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termdex.operators import (arrival, clouds, history, phrases, quality, replay, scoring, search, themes, tokens,
-                               uploads)
+from termdex.operators import (arrival, clouds, history, phrases, quality, replay, scoring, search, similar, themes,
+                               tokens, uploads)
 from termdex.operators.frequencies import (cluster_by_word, document_frequency, document_presence,
                                            documents_only, global_term_frequency, label_document,
                                            term_frequency)
@@ -403,6 +403,14 @@ def search_documents(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     return search.search(docs, tables.read_table(spark, root, "benchmark"), k)
 
 
+def similar_documents(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The ten documents most like each one of the index once all pending uploads are in it."""
+    tf = materialize(stored_counts(spark, root).select("name", "word", "counts").unionByName(
+        new_counts(spark, root)), "all-counts")
+    df = materialize(document_frequency(tf), "all-frequencies")
+    return similar.similar_documents(scoring.score_documents(tf, df), df, k)
+
+
 def ingest_corpus(spark: SparkSession, stored_docs: DataFrame, new_docs: DataFrame,
                   draw: bool = False) -> DataFrame:
     """Index ``stored_docs`` (name, text) with exact frequencies, then ingest ``new_docs`` as one batch."""
