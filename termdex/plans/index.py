@@ -201,6 +201,12 @@ class CorpusIndex:
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch").parquet(self.path("tf")))
 
+    def replace_tf(self, tf: DataFrame, batch: str) -> None:
+        """Replace the counts of all batches by ``tf``, which must not read them."""
+        (tf.select("name", "word", "counts").withColumn("batch", F.lit(str(batch)))
+         .write.mode("overwrite").option("partitionOverwriteMode", "static")
+         .partitionBy("batch").parquet(self.path("tf")))
+
     def _tf_with_batch(self) -> DataFrame:
         schema = T.StructType(schemas.TF.fields + [T.StructField("batch", T.StringType())])
         return self.spark.read.schema(schema).parquet(self.path("tf"))

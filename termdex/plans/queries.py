@@ -29,6 +29,7 @@ from termdex import schemas
 from termdex.schemas import GLOBAL
 from termdex.session import materialize
 from termdex.sources import tables
+from termdex.streaming.service import run_service
 from termdex.streaming.uploads import UploadStreamJob, run_upload_stream, table_stream
 
 
@@ -456,11 +457,15 @@ def delete_clouds(spark: SparkSession, root: str) -> DataFrame:
 
 
 # -- streams ------------------------------------------------------------------------------
-def _stream(spark: SparkSession, root: str, outputs: set, draw: bool = True) -> UploadStreamJob:
+def _arriving(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """The requests and the uploaded lines as streams."""
     # A pattern that only the table matches: streams take it whether it is a file or a folder.
-    reqs = table_stream(spark, f"{root.rstrip('/')}/requests.parque[t]", schemas.REQUESTS)
-    lines = table_stream(spark, f"{root.rstrip('/')}/upload_lines.parque[t]", schemas.UPLOAD_LINES)
-    return run_upload_stream(spark, reqs, lines, stored_counts(spark, root),
+    return (table_stream(spark, f"{root.rstrip('/')}/requests.parque[t]", schemas.REQUESTS),
+            table_stream(spark, f"{root.rstrip('/')}/upload_lines.parque[t]", schemas.UPLOAD_LINES))
+
+
+def _stream(spark: SparkSession, root: str, outputs: set, draw: bool = True) -> UploadStreamJob:
+    return run_upload_stream(spark, *_arriving(spark, root), stored_counts(spark, root),
                              tables.df_snapshot(spark, root), outputs=outputs, draw=draw)
 
 
@@ -484,6 +489,11 @@ def stream_cloud_updates(spark: SparkSession, root: str) -> DataFrame:
     return _stream(spark, root, {"clouds"}).cloud_updates()
 
 
+def stream_service(spark: SparkSession, root: str) -> DataFrame:
+    """Run uploads, deletes and rebuilds as a stream; return the words of every cloud and what drew it last."""
+    return run_service(spark, *_arriving(spark, root), stored_counts(spark, root)).words()
+
+
 # -- building blocks over the stored tables -----------------------------------------------
 def stacked_frequencies(spark: SparkSession, root: str) -> DataFrame:
     """The stored frequencies stacked on the new documents' presence marks, duplicates kept."""

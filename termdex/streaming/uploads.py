@@ -329,8 +329,15 @@ def run_upload_stream(spark: SparkSession, requests: DataFrame, lines: DataFrame
     base_df = spark.read.schema(schemas.DF).parquet(base_path)
     job = UploadStreamJob(spark, index, base_df, state or f"{index.root}/_stream_state",
                           draw=draw, outputs=outputs or {"tf", "df", "arrival", "clouds"})
+    return start(job, requests, lines, checkpoint, available_now)
+
+
+def start(job: UploadStreamJob, requests: DataFrame, lines: DataFrame, checkpoint: str | None = None,
+          available_now: bool = True) -> UploadStreamJob:
+    """Feed both streams to ``job``; with ``available_now`` wait until all that is there has been processed."""
+    spark = job.spark
     writer = (arrivals(requests, lines).writeStream.foreachBatch(job.handle)
-              .option("checkpointLocation", checkpoint or f"{index.root}/_stream_checkpoint"))
+              .option("checkpointLocation", checkpoint or f"{job.index.root}/_stream_checkpoint"))
     writer = writer.trigger(availableNow=True) if available_now else writer
     # One key is kept for every line ever seen, so the keys go to disk rather than to memory.
     before = spark.conf.get(STATE_STORE, None)
@@ -342,5 +349,3 @@ def run_upload_stream(spark: SparkSession, requests: DataFrame, lines: DataFrame
     if available_now:
         job.query.awaitTermination()
     return job
-
-
