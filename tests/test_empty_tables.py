@@ -22,7 +22,7 @@ QUERIES = [
     q.documents_top_terms, q.documents_tfidf, q.documents_arrival_scores, q.df_quantiles,
     q.stacked_frequencies, q.clustered_counts, q.labelled_totals, q.scores_through_sql,
     q.stream_term_counts, q.replace_documents, q.monthly_clouds, q.stream_cloud_updates,
-    q.phrase_clouds, q.theme_clouds, q.search_documents,
+    q.phrase_clouds, q.theme_clouds, q.search_documents, q.similar_documents, q.stream_service,
 ]
 
 
