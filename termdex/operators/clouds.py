@@ -12,8 +12,10 @@ cloud does not depend on partitioning or on the run.
 
 from __future__ import annotations
 
+import math
 import unicodedata
 import zlib
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -34,19 +36,22 @@ LINE_HEIGHT = 1.15
 ROTATE_EVERY = 10
 # Placement grid cell, in pixels; boxes are whole cells, so boxes never overlap.
 CELL = 5
+# Names whose layouts a task returns together.
+AT_ONCE = 100
+# Stands for no cell; the grid has fewer.
+NO_CELL = 0xFFFF
 # Share of the canvas that boxes fill at the first font scale tried.
 FILLED = 0.45
 
 
-def _free_spots(s: np.ndarray, ch: int, cw: int) -> np.ndarray:
-    """Boolean map of top-left cells where a ch x cw box covers no occupied cell.
-
-    ``s`` is the integral image of the occupied cells.
-    """
-    rows, cols = s.shape[0] - 1, s.shape[1] - 1
-    if ch > rows or cw > cols:
-        return np.zeros((0, 0), dtype=bool)
-    return (s[ch:, cw:] - s[:-ch, cw:] - s[ch:, :-cw] + s[:-ch, :-cw]) == 0
+def _spread(taken: np.ndarray, size: int, step: int) -> np.ndarray:
+    """For every place, whether any of the ``size`` places from it on, ``step`` apart, is taken."""
+    reach = 1
+    while reach < size:
+        more = min(reach, size - reach)
+        taken = taken[:-more * step] | taken[more * step:]
+        reach += more
+    return taken
 
 
 def glyphs(word: str) -> float:
@@ -54,90 +59,104 @@ def glyphs(word: str) -> float:
     return sum(1.0 if unicodedata.east_asian_width(c) in "WF" else GLYPH_WIDTH for c in word)
 
 
-def box(word: str, size: int, rotated: bool) -> tuple[int, int]:
-    """Height and width, in grid cells, of a word's box.
+def box(glyph_length: float, size: int, rotated: bool) -> tuple[int, int]:
+    """Height and width, in grid cells, of the box of a word as long as :func:`glyphs` tells.
 
     East Asian wide characters are as wide as the font is high.  A word longer
     than the canvas is squeezed into it when drawn.
     """
-    length, line = glyphs(word) * size, LINE_HEIGHT * size
+    length, line = glyph_length * size, LINE_HEIGHT * size
     w, h = (line, min(length, HEIGHT)) if rotated else (min(length, WIDTH), line)
-    return max(1, int(np.ceil(h / CELL))), max(1, int(np.ceil(w / CELL)))
+    return max(1, math.ceil(h / CELL)), max(1, math.ceil(w / CELL))
 
 
 def place_words(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Lay out all of one name's words; input columns name, word, weight, rank.
+    """Lay out all of one name's words; input columns name, word, weight, rank."""
+    pdf = pdf.sort_values(["rank"], kind="mergesort")
+    return pd.DataFrame(placed_words(pdf["name"].iloc[0], pdf["word"], pdf["weight"]), columns=LAYOUT.fieldNames())
+
+
+def placed_words(name: str, words: Iterable[str], weights: Iterable[float]) -> list[tuple]:
+    """Rows of the layout of one name's words, given in the order of their ranks.
 
     Fonts start at a scale at which the boxes fill less than half the canvas.
     Should a word find no room, everything is placed again at a smaller scale.  Words
     that don't fit in the smallest font are squeezed into shelves of equal boxes.
     """
-    pdf = pdf.sort_values(["rank"], kind="mergesort")
-    name = pdf["name"].iloc[0]
-    words = []
-    for word, weight, rank in zip(pdf["word"], pdf["weight"], pdf["rank"]):
-        rotated = bool(rank > 1 and len(word) < 30
+    todo = []
+    for i, (word, weight) in enumerate(zip(words, weights, strict=True)):
+        rotated = bool(i and len(word) < 30
                        and zlib.crc32(f"{name}\x00{word}".encode("utf-8")) % ROTATE_EVERY == 0)
-        words.append((word, float(weight), rotated))
-    area = sum(np.prod(box(w, max(MIN_FONT, round(MAX_FONT * weight)), r)) for w, weight, r in words)
-    scale = min(1.0, float(np.sqrt(FILLED * (HEIGHT // CELL) * (WIDTH // CELL) / area)))
+        todo.append((word, float(weight), rotated, glyphs(word)))
+    area = sum(math.prod(box(length, max(MIN_FONT, round(MAX_FONT * weight)), r)) for _, weight, r, length in todo)
+    scale = min(1.0, math.sqrt(FILLED * (HEIGHT // CELL) * (WIDTH // CELL) / area))
+    cells = _cells(name)
     while True:
-        placed = _place(name, words, scale)
+        placed = _place(name, todo, scale, cells)
         if placed is None and MAX_FONT * scale < 1:
-            placed = _shelve(name, words)
+            placed = _shelve(name, todo)
         if placed is not None:
-            return pd.DataFrame(placed, columns=LAYOUT.fieldNames())
+            return placed
         scale *= 0.8
 
 
-def _shelve(name: str, words: list[tuple[str, float, bool]]) -> list[tuple]:
+def _shelve(name: str, words: list[tuple[str, float, bool, float]]) -> list[tuple]:
     """Rows of a layout in equal boxes, row by row; there is room for as many words as the grid has cells."""
     columns = -(-len(words) // (HEIGHT // CELL))
     height = HEIGHT // CELL // -(-len(words) // columns) * CELL
     width = WIDTH // CELL // columns * CELL
     out, size = [], MAX_FONT
-    for i, (word, weight, _) in enumerate(words):
-        size = max(1, min(size, int(height / LINE_HEIGHT), int(width / glyphs(word))))
+    for i, (word, weight, _, length) in enumerate(words):
+        size = max(1, min(size, int(height / LINE_HEIGHT), int(width / length)))
         out.append((name, word, i % columns * width, i // columns * height, width, height, size, False,
                     int(round(200 - 170 * weight))))
     return out
 
 
-def _place(name: str, words: list[tuple[str, float, bool]], scale: float) -> list[tuple] | None:
+def _cells(name: str) -> np.ndarray:
+    """The cells of the grid, those nearest the canvas centre first, with a small seeded jitter."""
+    rng = np.random.default_rng(zlib.crc32(name.encode("utf-8")))
+    rows, columns = HEIGHT // CELL, WIDTH // CELL
+    rr, cc = np.mgrid[0:rows, 0:columns].astype(np.float64)
+    # Distance to the canvas centre, wider than high.
+    cost = (2.0 * (rr + 0.5 - rows / 2.0)) ** 2 + (cc + 0.5 - columns / 2.0) ** 2 + rng.random((rows, columns)) * 2.0
+    return np.argsort(cost, axis=None)
+
+
+def _place(name: str, words: list[tuple[str, float, bool, float]], scale: float,
+           cells: np.ndarray) -> list[tuple] | None:
     """Rows of the layout at one font scale, or None if a word finds no room.
 
-    Free positions for a box are found for the whole canvas at once from an
-    integral image of the occupied cells; the free position whose box centre
-    is nearest the canvas centre (with a small seeded jitter) is taken.  Fonts
-    go below MIN_FONT only at scales so small that nothing else helps.
+    A word is centred on the first of ``cells`` around which its box is free.  The canvas
+    is one array of rows, each with a taken cell at its end, so that no box runs on into
+    the next row.  Taken cells have all bits set, which puts them behind every free one.
+    Fonts go below MIN_FONT only at scales so small that nothing else helps.
     """
-    rng = np.random.default_rng(zlib.crc32(name.encode("utf-8")))
     rows_n, cols_n = HEIGHT // CELL, WIDTH // CELL
-    s = np.zeros((rows_n + 1, cols_n + 1), dtype=np.int32)
-    steps_r, steps_c = np.arange(rows_n + 1, dtype=np.int32), np.arange(cols_n + 1, dtype=np.int32)
-    rr, cc = np.mgrid[0:rows_n, 0:cols_n].astype(np.float64)
-    # Cost of a cell as a box centre: distance to the canvas centre, wider than high.
-    cost = (2.0 * (rr + 0.5 - rows_n / 2.0)) ** 2 + (cc + 0.5 - cols_n / 2.0) ** 2 \
-        + rng.random((rows_n, cols_n)) * 2.0
+    across = cols_n + 1
+    taken = np.zeros((rows_n, across), np.uint16)
+    taken[:, -1] = NO_CELL
+    turn = np.full((rows_n, across), NO_CELL, np.uint16)
+    turn[np.divmod(cells, cols_n)] = np.arange(len(cells))
+    turn = turn.ravel()
     least = max(1, min(MIN_FONT, round(MAX_FONT * scale)))
     font_cap = MAX_FONT
     out = []
-    for word, weight, rotated in words:
+    for word, weight, rotated, length in words:
         size = min(font_cap, max(least, round(MAX_FONT * weight * scale)))
         while True:
-            ch, cw = box(word, size, rotated)
-            free = _free_spots(s, ch, cw)
-            if free.size and free.any():
+            ch, cw = box(length, size, rotated)
+            blocked = _spread(_spread(taken.ravel(), cw, 1), ch, across)
+            centre = ch // 2 * across + cw // 2
+            first = int((turn[centre:centre + len(blocked)] | blocked).min())
+            if first < NO_CELL:
                 break
             if size == least:
                 return None
             size = max(least, min(size - 1, int(size * 0.8)))
-        fr, fc = free.shape
-        centre = cost[ch // 2:ch // 2 + fr, cw // 2:cw // 2 + fc]
-        r0, c0 = map(int, np.unravel_index(int(np.argmin(np.where(free, centre, np.inf))), free.shape))
-        # The new box adds its overlap with every prefix rectangle that reaches it to the integral image.
-        s[r0:, c0:] += np.multiply.outer(np.minimum(steps_r[:rows_n + 1 - r0], ch),
-                                         np.minimum(steps_c[:cols_n + 1 - c0], cw))
+        row, column = divmod(int(cells[first]), cols_n)
+        r0, c0 = row - ch // 2, column - cw // 2
+        taken[r0:r0 + ch, c0:c0 + cw] = NO_CELL
         font_cap = size
         shade = int(round(200 - 170 * weight))
         out.append((name, word, c0 * CELL, r0 * CELL, cw * CELL, ch * CELL, size, rotated, shade))
@@ -157,9 +176,18 @@ def cloud_layout(weights: DataFrame, partitions: int | None = None) -> DataFrame
     if partitions is None:
         partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")),
                          4 * spark.sparkContext.defaultParallelism)
-    return (weights.select("name", "word", "weight", "rank")
-            .repartition(partitions, "name")
-            .groupBy("name").applyInPandas(place_words, schema=LAYOUT))
+    ranked = F.sort_array(F.collect_list(F.struct("rank", "word", "weight")))
+    names = weights.repartition(partitions, "name").groupBy("name").agg(ranked.alias("ranked")).select(
+        "name", F.col("ranked.word").alias("words"), F.col("ranked.weight").alias("weights"))
+
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for first in range(0, len(frame), AT_ONCE):
+                some = frame.iloc[first:first + AT_ONCE]
+                yield pd.DataFrame([row for name in zip(some["name"], some["words"], some["weights"], strict=True)
+                                    for row in placed_words(*name)], columns=LAYOUT.fieldNames())
+
+    return names.mapInPandas(run, schema=LAYOUT)
 
 
 def _xml_escape(c):

@@ -93,3 +93,12 @@ def test_documents_without_words_get_an_empty_cloud(spark):
     names = spark.createDataFrame([("a",), ("b",)], "name string")
     got = {r.name: r.svg for r in with_empty_clouds(clouds, names).collect()}
     assert got["a"] == "<svg/>" and len(ET.fromstring(got["b"])) == 0
+
+
+def test_a_task_lays_out_many_names_at_once(spark):
+    rows = pd.concat([_weights(5, f"n{i}") for i in range(250)])
+    layout = cloud_layout(spark.createDataFrame(rows), partitions=1)
+    assert "MapInPandas" in layout._jdf.queryExecution().optimizedPlan().toString()
+    assert "FlatMapGroups" not in layout._jdf.queryExecution().optimizedPlan().toString()
+    assert layout.where("name = 'n7'").toPandas().drop(columns="name").equals(
+        place_words(_weights(5, "n7")).drop(columns="name").astype(layout.toPandas().dtypes.drop("name")))
