@@ -19,6 +19,13 @@ def tables_folder(spark, top):
     return top
 
 
+def test_uploads_are_counted_once_for_their_scores(spark, scratch):
+    scores = queries.upload_scores(spark, tables_folder(spark, scratch))
+    assert not [f for f in scores.inputFiles() if "upload_lines" in f]
+    assert {(r.name, r.word): r.tfidf for r in scores.collect()} == {
+        ("a", "some"): 20.0, ("a", "words"): 4.0, ("a", "here"): 20.0, ("b", "other"): 20.0, ("b", "words"): 4.0}
+
+
 def test_lines_of_a_file_stay_together(spark, scratch):
     top = tables_folder(spark, scratch)
     accepted = spark.createDataFrame([(1, "a"), (2, "b")], "request_id long, name string")
