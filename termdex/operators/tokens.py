@@ -41,6 +41,17 @@ def min_length_filter(piece_rows: DataFrame, min_length: int = MIN_WORD_LENGTH)
             .withColumnRenamed("piece", "word"))
 
 
+def by_document(docs: DataFrame, *keys: str) -> DataFrame:
+    """Texts dealt by their document's ``keys``, so that counting its words needs no further shuffle.
+
+    The texts are much smaller than their words with the name on each.  The number of
+    partitions is fixed, as tokenising a small text table should still use every core.
+    """
+    spark = docs.sparkSession
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return docs.repartition(tasks, *keys)
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Round-robin a narrow input over the cluster before CPU-heavy tokenising.
 

@@ -2,10 +2,15 @@
 
 from pyspark.sql import functions as F
 
-from termdex.operators import uploads
+from termdex.operators import tokens, uploads
+from termdex.operators.frequencies import term_frequency
 from termdex.plans import queries
 
 
+def exchanges(df) -> int:
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange ")
+
+
 def tables_folder(spark, top):
     """Made-up uploads: two files of a few lines, one of them with a repeated line and one without text."""
     spark.createDataFrame([(1, None, "upload", "a.txt", 10), (2, None, "upload", "b.txt", 10)],
@@ -37,3 +42,11 @@ def test_lines_of_a_file_stay_together(spark, scratch):
 def test_document_stats_count_lines_and_words(spark, scratch):
     stats = queries.new_document_stats(spark, tables_folder(spark, scratch))
     assert sorted(map(tuple, stats.collect())) == [("a", 20, 60, 3), ("b", 20, 40, 2)]
+
+
+def test_words_are_counted_where_their_text_is(spark):
+    docs = spark.createDataFrame([("1", "some words some", 1), ("2", "words", 2), ("3", None, 3)],
+                                 "name string, text string, seq long")
+    counts = term_frequency(tokens.text_words(tokens.by_document(docs, "name")))
+    assert exchanges(counts) == 1
+    assert sorted(map(tuple, counts.collect())) == [("1", "some", 2), ("1", "words", 1), ("2", "words", 1)]
