@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from termdex.operators import tokens, uploads
+from termdex.operators import arrival, tokens, uploads
 from termdex.operators.frequencies import term_frequency
 from termdex.plans import queries
 
@@ -50,3 +50,12 @@ def test_words_are_counted_where_their_text_is(spark):
     counts = term_frequency(tokens.text_words(tokens.by_document(docs, "name")))
     assert exchanges(counts) == 1
     assert sorted(map(tuple, counts.collect())) == [("1", "some", 2), ("1", "words", 1), ("2", "words", 1)]
+
+
+def test_arrival_ranges_are_cut_before_texts_are(spark):
+    docs = spark.createDataFrame([(str(i), "words here", i) for i in range(50)], "name string, text string, seq long")
+    words = tokens.text_words(arrival.in_ranges(docs, "seq"), keep=("name", "seq", "bucket"))
+    counts = words.groupBy("name", "seq", "bucket", "word").agg(F.count(F.lit(1)).alias("counts"))
+    assert exchanges(counts) == 1
+    found = arrival.arrival_document_frequency(counts.localCheckpoint())
+    assert found.count() == 100 and found.where("df_at <> seq + 1").isEmpty()
