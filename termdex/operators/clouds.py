@@ -16,6 +16,7 @@ import math
 import unicodedata
 import zlib
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -38,24 +39,39 @@ ROTATE_EVERY = 10
 CELL = 5
 # Names whose layouts a task returns together.
 AT_ONCE = 100
-# Stands for no cell; the grid has fewer.
-NO_CELL = 0xFFFF
+# Cells of a grid row, and one more that is never free, so that no box runs on into the next row.
+ACROSS = WIDTH // CELL + 1
+# Steps of a cell's distance from the centre, and the bits that they take.
+STEPS, BITS = 2, 16
 # Share of the canvas that boxes fill at the first font scale tried.
 FILLED = 0.45
 
 
-def _spread(taken: np.ndarray, size: int, step: int) -> np.ndarray:
-    """For every place, whether any of the ``size`` places from it on, ``step`` apart, is taken."""
+def _bitmap(marks: np.ndarray) -> int:
+    """A number whose bit i tells whether mark i is set."""
+    return int.from_bytes(np.packbits(marks, bitorder="little").tobytes(), "little")
+
+
+def _room(free: int, size: int, step: int) -> int:
+    """Of a bitmap, the places from which on ``size`` places, ``step`` apart, are all free."""
     reach = 1
     while reach < size:
         more = min(reach, size - reach)
-        taken = taken[:-more * step] | taken[more * step:]
+        free &= free >> more * step
         reach += more
-    return taken
+    return free
+
+
+@lru_cache(10_000)
+def _narrow(letters: int) -> float:
+    """Length of a word of so many narrow letters, added up as :func:`glyphs` does."""
+    return sum([GLYPH_WIDTH] * letters)
 
 
 def glyphs(word: str) -> float:
     """Length of a word, relative to the font size."""
+    if word.isascii():
+        return _narrow(len(word))
     return sum(1.0 if unicodedata.east_asian_width(c) in "WF" else GLYPH_WIDTH for c in word)
 
 
@@ -90,9 +106,9 @@ def placed_words(name: str, words: Iterable[str], weights: Iterable[float]) -> l
         todo.append((word, float(weight), rotated, glyphs(word)))
     area = sum(math.prod(box(length, max(MIN_FONT, round(MAX_FONT * weight)), r)) for _, weight, r, length in todo)
     scale = min(1.0, math.sqrt(FILLED * (HEIGHT // CELL) * (WIDTH // CELL) / area))
-    cells = _cells(name)
+    grid = _Grid(name)
     while True:
-        placed = _place(name, todo, scale, cells)
+        placed = _place(name, todo, scale, grid)
         if placed is None and MAX_FONT * scale < 1:
             placed = _shelve(name, todo)
         if placed is not None:
@@ -113,50 +129,69 @@ def _shelve(name: str, words: list[tuple[str, float, bool, float]]) -> list[tupl
     return out
 
 
-def _cells(name: str) -> np.ndarray:
-    """The cells of the grid, those nearest the canvas centre first, with a small seeded jitter."""
-    rng = np.random.default_rng(zlib.crc32(name.encode("utf-8")))
-    rows, columns = HEIGHT // CELL, WIDTH // CELL
-    rr, cc = np.mgrid[0:rows, 0:columns].astype(np.float64)
-    # Distance to the canvas centre, wider than high.
-    cost = (2.0 * (rr + 0.5 - rows / 2.0)) ** 2 + (cc + 0.5 - columns / 2.0) ** 2 + rng.random((rows, columns)) * 2.0
-    return np.argsort(cost, axis=None)
+@lru_cache(10_000)
+def _box_cells(height: int, width: int) -> int:
+    """The cells of a box in the first corner of the grid."""
+    return sum(((1 << width) - 1) << row * ACROSS for row in range(height))
 
 
-def _place(name: str, words: list[tuple[str, float, bool, float]], scale: float,
-           cells: np.ndarray) -> list[tuple] | None:
+class _Grid:
+    """The cells of the canvas in their order from the centre, with a small jitter seeded by the name.
+
+    Sets of cells are numbers with a bit for each cell, which finds room for a box in a few operations.
+    """
+
+    # Which cells a box may take, and their distances to the canvas centre, wider than high.
+    row, column = np.mgrid[0:HEIGHT // CELL, 0:ACROSS].astype(np.float64)
+    free = _bitmap(column < ACROSS - 1)
+    distance = (2.0 * (row + 0.5 - len(row) / 2.0)) ** 2 + (column + 0.5 - (ACROSS - 1) / 2.0) ** 2
+
+    def __init__(self, name: str):
+        rng = np.random.default_rng(zlib.crc32(name.encode("utf-8")))
+        cost = self.distance.copy()
+        cost[:, :-1] += rng.random((len(cost), ACROSS - 1)) * 2.0
+        self.cost = cost.ravel()
+        steps = (self.cost * STEPS).astype(np.uint16)
+        # For each bit of the steps, the highest first, the cells that don't have it.
+        self.nearer = [_bitmap(steps & (1 << bit) == 0) for bit in reversed(range(BITS))]
+
+    def first(self, cells: int) -> int:
+        """The nearest of some cells."""
+        for nearer in self.nearer:
+            cells = cells & nearer or cells
+        found = []
+        while cells:
+            found.append(cells.bit_length() - 1)
+            cells ^= 1 << found[-1]
+        return min(found, key=self.cost.__getitem__) if len(found) > 1 else found[0]
+
+
+def _place(name: str, words: list[tuple[str, float, bool, float]], scale: float, grid: _Grid) -> list[tuple] | None:
     """Rows of the layout at one font scale, or None if a word finds no room.
 
-    A word is centred on the first of ``cells`` around which its box is free.  The canvas
-    is one array of rows, each with a taken cell at its end, so that no box runs on into
-    the next row.  Taken cells have all bits set, which puts them behind every free one.
+    A word is centred on the cell nearest the canvas centre around which its box is free.
     Fonts go below MIN_FONT only at scales so small that nothing else helps.
     """
-    rows_n, cols_n = HEIGHT // CELL, WIDTH // CELL
-    across = cols_n + 1
-    taken = np.zeros((rows_n, across), np.uint16)
-    taken[:, -1] = NO_CELL
-    turn = np.full((rows_n, across), NO_CELL, np.uint16)
-    turn[np.divmod(cells, cols_n)] = np.arange(len(cells))
-    turn = turn.ravel()
+    free = grid.free
     least = max(1, min(MIN_FONT, round(MAX_FONT * scale)))
     font_cap = MAX_FONT
-    out = []
+    out, full = [], set()
     for word, weight, rotated, length in words:
         size = min(font_cap, max(least, round(MAX_FONT * weight * scale)))
         while True:
             ch, cw = box(length, size, rotated)
-            blocked = _spread(_spread(taken.ravel(), cw, 1), ch, across)
-            centre = ch // 2 * across + cw // 2
-            first = int((turn[centre:centre + len(blocked)] | blocked).min())
-            if first < NO_CELL:
+            # Cells are never freed again, so boxes that found no room once need no other look.
+            room = (ch, cw) not in full and _room(_room(free, ch, ACROSS), cw, 1)
+            if room:
                 break
+            full.add((ch, cw))
             if size == least:
                 return None
             size = max(least, min(size - 1, int(size * 0.8)))
-        row, column = divmod(int(cells[first]), cols_n)
-        r0, c0 = row - ch // 2, column - cw // 2
-        taken[r0:r0 + ch, c0:c0 + cw] = NO_CELL
+        to_centre = ch // 2 * ACROSS + cw // 2
+        corner = grid.first(room << to_centre) - to_centre
+        free ^= _box_cells(ch, cw) << corner
+        r0, c0 = divmod(corner, ACROSS)
         font_cap = size
         shade = int(round(200 - 170 * weight))
         out.append((name, word, c0 * CELL, r0 * CELL, cw * CELL, ch * CELL, size, rotated, shade))

@@ -8,7 +8,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from termdex.operators.clouds import HEIGHT, WIDTH, cloud_layout, cloud_render, place_words, with_empty_clouds
+from termdex.operators.clouds import (ACROSS, CELL, HEIGHT, WIDTH, _Grid, cloud_layout, cloud_render, place_words,
+                                      placed_words, with_empty_clouds)
 from termdex.operators.scoring import cloud_weights, tfidf_batch, top_terms
 
 
@@ -102,3 +103,15 @@ def test_a_task_lays_out_many_names_at_once(spark):
     assert "FlatMapGroups" not in layout._jdf.queryExecution().optimizedPlan().toString()
     assert layout.where("name = 'n7'").toPandas().drop(columns="name").equals(
         place_words(_weights(5, "n7")).drop(columns="name").astype(layout.toPandas().dtypes.drop("name")))
+
+
+def test_every_word_takes_the_nearest_free_place():
+    words = [f"word{'s' * (i % 7)}{i}" for i in range(15)]
+    grid, taken = _Grid("nearest"), np.zeros((HEIGHT // CELL, WIDTH // CELL), bool)
+    for row in placed_words("nearest", words, [1 / (i + 1) for i in range(15)]):
+        column, top, width, height = (v // CELL for v in row[2:6])
+        free = [(grid.cost[(r + height // 2) * ACROSS + c + width // 2], r, c)
+                for r in range(taken.shape[0] - height + 1) for c in range(taken.shape[1] - width + 1)
+                if not taken[r + height // 2, c + width // 2] and not taken[r:r + height, c:c + width].any()]
+        assert min(free)[1:] == (top, column)
+        taken[top:top + height, column:column + width] = True
